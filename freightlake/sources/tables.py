@@ -95,7 +95,7 @@ def source_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
-def _snapshots(spark: SparkSession, path: str) -> list[int]:
+def snapshot_versions(spark: SparkSession, path: str) -> list[int]:
     versions = []
     for child in list_children(spark, path):
         if child.startswith(SNAPSHOT_PREFIX):
@@ -109,7 +109,7 @@ def _snapshots(spark: SparkSession, path: str) -> list[int]:
 
 
 def latest_snapshot(spark: SparkSession, path: str) -> int | None:
-    versions = _snapshots(spark, path)
+    versions = snapshot_versions(spark, path)
     return versions[-1] if versions else None
 
 
@@ -149,15 +149,16 @@ def overwrite_table(df: DataFrame, path: str, format: str = "parquet", options:
     df.write.format(format).options(**(options or {})).mode("overwrite").save(path)
 
 
-def append_batch(df: DataFrame, path: str, batch_id: int, format: str = "parquet") -> None:
+def append_batch(df: DataFrame, path: str, batch_id: int | str, format: str = "parquet") -> None:
     """Append one micro-batch, idempotently per batch id.
 
     The batch lands in its own ``batch_id=<n>`` partition written with dynamic
     partition overwrite, so re-running batch ``n`` after a crash replaces what
-    its first attempt wrote and never adds a second copy.
+    its first attempt wrote and never adds a second copy. A non-numeric
+    ``batch_id`` (such as ``"initial"``) labels rows imported by other means.
     """
     (
-        df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+        df.withColumn("batch_id", F.lit(str(batch_id)))
         .write.format(format)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -184,7 +185,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
     deleted. Source keys must be unique. Plans as one anti join and a union.
     """
     keys = list(keys)
-    kept = target.join(source.select(*keys), on=keys, how="left_anti")
+    kept = target.join(source.select(*keys), on=keys, how="left_anti").select(*target.columns)
     return kept.unionByName(source.select(*target.columns))
 
 
@@ -227,7 +228,7 @@ def merge_table(
         return _merge_delta(spark, source, path, keys)
     current = latest_snapshot(spark, path)
     if version is not None and current is not None and current >= version:
-        base_version = max((v for v in _snapshots(spark, path) if v < version), default=None)
+        base_version = max((v for v in snapshot_versions(spark, path) if v < version), default=None)
     else:
         base_version = current
     if base_version is None:
