@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightlake.functions import columns as C
-from freightlake.schema import BRONZE_COLUMNS, COORDINATES, SILVER_COLUMNS
+from freightlake.schema import BRONZE_COLUMNS, COORDINATES, PAYLOAD_FIELDS, SILVER_COLUMNS
 
 LATEST_COPY_ORDER = ["kafka_timestamp", "kafka_partition", "kafka_offset", "ingestion_timestamp"]
 
@@ -43,9 +43,27 @@ def pick_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str], count_
     return out.select(*df.columns, *([count_as] if count_as else []))
 
 
-def dedupe_events(bronze: DataFrame, with_copies: bool = False) -> DataFrame:
-    """The chosen copy per non-NULL event id (before validation)."""
-    return pick_latest(bronze.select(*BRONZE_COLUMNS), ["event_id"], LATEST_COPY_ORDER,
+# Columns the admission rule and the derived clean-table columns read.
+RULE_INPUTS = ["event_id", "shipment_id", "status", "fuel_level_pct", "vehicle_speed_kmh", "temperature_c",
+               "estimated_delivery_minutes", "elapsed_minutes", "event_time"]
+
+
+def _narrow(columns: Sequence[str] | None, required: Sequence[str]) -> list[str]:
+    if columns is None:
+        return list(BRONZE_COLUMNS)
+    wanted = set(columns) | set(required)
+    return [c for c in BRONZE_COLUMNS if c in wanted]
+
+
+def dedupe_events(bronze: DataFrame, with_copies: bool = False, columns: Sequence[str] | None = None) -> DataFrame:
+    """The chosen copy per non-NULL event id (before validation).
+
+    ``columns`` limits the raw columns carried through the choice (the
+    ordering columns and ``event_id`` are always kept), so a report that
+    needs a few fields does not move wide payload text through the shuffle.
+    """
+    cols = _narrow(columns, ["event_id", *LATEST_COPY_ORDER])
+    return pick_latest(bronze.select(*cols), ["event_id"], LATEST_COPY_ORDER,
                        count_as="copies" if with_copies else None)
 
 
@@ -68,9 +86,16 @@ def derive(rows: DataFrame) -> DataFrame:
     )
 
 
-def clean_events(bronze: DataFrame) -> DataFrame:
-    """Clean-table rows from raw rows: choose, validate, derive (27 columns)."""
-    return derive(validate(dedupe_events(bronze))).select(*SILVER_COLUMNS)
+def clean_events(bronze: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Clean-table rows from raw rows: choose, validate, derive.
+
+    All 27 clean-table columns by default; ``columns`` selects a subset and
+    only the raw columns that subset and the rules need are read.
+    """
+    if columns is None:
+        return derive(validate(dedupe_events(bronze))).select(*SILVER_COLUMNS)
+    chosen = dedupe_events(bronze, columns=[*columns, *RULE_INPUTS])
+    return derive(validate(chosen)).select(*columns)
 
 
 def mark_valid(bronze: DataFrame) -> DataFrame:
@@ -78,14 +103,15 @@ def mark_valid(bronze: DataFrame) -> DataFrame:
     return bronze.select(*COORDINATES, "ingestion_timestamp", "event_id", C.is_valid_event().alias("is_valid"))
 
 
-def distinct_records(bronze: DataFrame) -> DataFrame:
+def distinct_records(bronze: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per topic record (topic, partition, offset): replayed landings collapse.
 
-    Replayed landings of a record are identical apart from the landing time, so
-    the first landing is kept.
+    The first landing of each record is kept. ``columns`` limits the raw
+    columns carried (coordinates and landing time are always kept).
     """
+    cols = _narrow(columns, [*COORDINATES, "ingestion_timestamp"])
     return pick_latest(
-        bronze.withColumn("_first", -F.unix_micros("ingestion_timestamp")),
+        bronze.select(*cols).withColumn("_first", -F.unix_micros("ingestion_timestamp")),
         COORDINATES, ["_first"],
     ).drop("_first")
 
@@ -93,7 +119,7 @@ def distinct_records(bronze: DataFrame) -> DataFrame:
 def rejected_events(bronze: DataFrame) -> DataFrame:
     """Distinct records that fail an admission rule, with the first rule broken."""
     return (
-        distinct_records(bronze)
+        distinct_records(bronze, [*PAYLOAD_FIELDS, "raw_json"])
         .select(*COORDINATES, "event_id", "raw_json", C.rejection_reason().alias("reason"))
         .where(F.col("reason").isNotNull())
     )

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from freightlake.functions import columns as C
 from freightlake.operators.clean import distinct_records
 from freightlake.operators.messages import payload_tuple
-from freightlake.schema import COORDINATES
+from freightlake.schema import COORDINATES, PAYLOAD_FIELDS
 
 LATE_MINUTES = 60.0
 
 
 def event_time_parse(bronze: DataFrame) -> DataFrame:
     """Each distinct record's event time text and its parsed UTC timestamp."""
-    return distinct_records(bronze).select(
+    return distinct_records(bronze, ["event_time"]).select(
         *COORDINATES, "event_time", C.event_timestamp("event_time").alias("event_timestamp")
     )
 
@@ -42,7 +42,7 @@ def _broker_delay_minutes() -> F.Column:
 
 def late_arrivals_daily(bronze: DataFrame, late_minutes: float = LATE_MINUTES) -> DataFrame:
     """Per UTC event date: records, records late by over an hour, worst delay, early records."""
-    recs = distinct_records(bronze).select(
+    recs = distinct_records(bronze, ["event_time", "kafka_timestamp"]).select(
         C.event_timestamp("event_time").alias("_ts"), _broker_delay_minutes().alias("_delay")
     ).where(F.col("_ts").isNotNull())
     return recs.groupBy(C.utc_date("_ts").alias("event_date")).agg(
@@ -55,7 +55,7 @@ def late_arrivals_daily(bronze: DataFrame, late_minutes: float = LATE_MINUTES) -
 
 def conflicting_event_copies(bronze: DataFrame) -> DataFrame:
     """Event ids whose records carry two or more distinct payloads."""
-    recs = distinct_records(bronze).where(F.col("event_id").isNotNull())
+    recs = distinct_records(bronze, [*PAYLOAD_FIELDS, "kafka_timestamp"]).where(F.col("event_id").isNotNull())
     tup = payload_tuple()
     per_event = recs.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("records"),
@@ -78,7 +78,7 @@ def data_quality_summary(bronze: DataFrame, late_minutes: float = LATE_MINUTES)
     """
     broker_date = C.utc_date("kafka_timestamp").alias("broker_date")
     landed = bronze.groupBy(broker_date).agg(F.count(F.lit(1)).alias("landed_rows"))
-    recs = distinct_records(bronze)
+    recs = distinct_records(bronze, [*PAYLOAD_FIELDS, "kafka_timestamp"])
     per_record = recs.groupBy(broker_date).agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(C.rejection_reason().isNotNull()).alias("rejected"),

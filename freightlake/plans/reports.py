@@ -61,7 +61,7 @@ def encoded_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def chosen_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The copy chosen per event id before validation, with the number of raw copies."""
-    return clean.dedupe_events(_bronze(spark, folder), with_copies=True).select(
+    return clean.dedupe_events(_bronze(spark, folder), with_copies=True, columns=[]).select(
         "event_id", "kafka_partition", "kafka_offset", "ingestion_timestamp", "copies"
     )
 
@@ -83,19 +83,19 @@ def status_steps(spark: SparkSession, folder: str) -> DataFrame:
 
 def delay_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Delay flag of each clean event built from the raw table."""
-    return clean.clean_events(_bronze(spark, folder)).select(
-        "event_id", "elapsed_minutes", "estimated_delivery_minutes", "is_delayed"
+    return clean.clean_events(
+        _bronze(spark, folder), ["event_id", "elapsed_minutes", "estimated_delivery_minutes", "is_delayed"]
     )
 
 
 def risk_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Fuel, speed and temperature labels of each clean event built from the raw table."""
-    return clean.clean_events(_bronze(spark, folder)).select("event_id", "fuel_risk", "speed_risk", "temperature_risk")
+    return clean.clean_events(_bronze(spark, folder), ["event_id", "fuel_risk", "speed_risk", "temperature_risk"])
 
 
 def clean_row_count(spark: SparkSession, folder: str) -> DataFrame:
     """Number of clean rows a load from the raw table produces (one row)."""
-    return clean.clean_events(_bronze(spark, folder)).agg(F.count(F.lit(1)).alias("rows"))
+    return clean.clean_events(_bronze(spark, folder), ["event_id"]).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def rejected(spark: SparkSession, folder: str) -> DataFrame:
