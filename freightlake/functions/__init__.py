@@ -21,6 +21,8 @@ from freightlake.functions.columns import (
     temperature_risk,
     utc_date,
     utc_hour,
+    valid_fuel,
+    valid_speed,
 )
 
 __all__ = [
@@ -39,4 +41,6 @@ __all__ = [
     "temperature_risk",
     "utc_date",
     "utc_hour",
+    "valid_fuel",
+    "valid_speed",
 ]

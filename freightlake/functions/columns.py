@@ -86,6 +86,16 @@ def temperature_risk(temp="temperature_c", cold: float = COLD_C, hot: float = HO
     )
 
 
+def valid_fuel(fuel="fuel_level_pct") -> Column:
+    """Fuel level within 0-100 percent inclusive; NULL fuel fails (never NULL)."""
+    return F.coalesce(_col(fuel).between(FUEL_MIN, FUEL_MAX), F.lit(False))
+
+
+def valid_speed(speed="vehicle_speed_kmh") -> Column:
+    """Speed of at least 0 km/h, with no upper bound; NULL speed fails (never NULL)."""
+    return F.coalesce(_col(speed) >= SPEED_MIN, F.lit(False))
+
+
 def is_valid_event(prefix: str = "") -> Column:
     """The admission rule of the clean table.
 
@@ -96,14 +106,13 @@ def is_valid_event(prefix: str = "") -> Column:
     def c(name: str) -> Column:
         return F.col(prefix + name)
 
-    rule = (
+    return (
         c("event_id").isNotNull()
         & c("shipment_id").isNotNull()
         & c("status").isNotNull()
-        & c("fuel_level_pct").between(FUEL_MIN, FUEL_MAX)
-        & (c("vehicle_speed_kmh") >= SPEED_MIN)
+        & valid_fuel(c("fuel_level_pct"))
+        & valid_speed(c("vehicle_speed_kmh"))
     )
-    return F.coalesce(rule, F.lit(False))
 
 
 def is_unparseable(prefix: str = "") -> Column:
@@ -123,8 +132,8 @@ def rejection_reason() -> Column:
         .when(F.col("event_id").isNull(), F.lit("missing_event_id"))
         .when(F.col("shipment_id").isNull(), F.lit("missing_shipment_id"))
         .when(F.col("status").isNull(), F.lit("missing_status"))
-        .when(fuel.isNull() | ~fuel.between(FUEL_MIN, FUEL_MAX), F.lit("fuel_out_of_range"))
-        .when(speed.isNull() | (speed < SPEED_MIN), F.lit("speed_invalid"))
+        .when(~valid_fuel(fuel), F.lit("fuel_out_of_range"))
+        .when(~valid_speed(speed), F.lit("speed_invalid"))
     )
 
 

@@ -67,6 +67,13 @@ def dedupe_events(bronze: DataFrame, with_copies: bool = False, columns: Sequenc
                        count_as="copies" if with_copies else None)
 
 
+def require(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Drop rows where any of ``columns`` is NULL (empty strings pass)."""
+    for c in columns:
+        df = df.where(F.col(c).isNotNull())
+    return df
+
+
 def validate(rows: DataFrame) -> DataFrame:
     """Keep rows that pass the admission rule of the clean table."""
     return rows.where(C.is_valid_event())

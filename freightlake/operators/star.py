@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightlake.functions import columns as C
+from freightlake.operators.clean import require
 from freightlake.schema import FACT_COLUMNS
 
 # Dimensions with at most this many rows are broadcast to the join.
@@ -23,10 +24,8 @@ BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def _distinct_members(silver: DataFrame, cols: Sequence[str]) -> DataFrame:
-    df = silver.select(*cols)
-    for c in cols:
-        df = df.where(F.col(c).isNotNull())
-    return df.distinct()
+    """Distinct non-NULL members; a NULL key gets no row (there is no unknown member)."""
+    return require(silver.select(*cols), cols).distinct()
 
 
 def dim_driver(silver: DataFrame) -> DataFrame:
