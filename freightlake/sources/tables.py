@@ -194,17 +194,22 @@ def conditional_upsert(
 ) -> DataFrame:
     """Upsert where a source row wins only if its ``order`` tuple is not older.
 
-    Used when updates may arrive out of order (streams, replays): for each
-    key the row with the greatest ``order`` tuple is kept, whichever side it
-    comes from. Plans as one union and one keyed aggregation.
+    Used when updates may arrive out of order (streams, replays): a source
+    row replaces the target row of its key only when its ``order`` tuple is
+    greater than or equal to the target's. Source keys must be unique.
+
+    The target meets the source only in an inner join (to find source rows
+    that are older than the target's) and a left-anti join on the winning
+    source keys; both can build on the source side, so when a micro-batch
+    is small adaptive execution broadcasts it and the target is not
+    shuffled.
     """
     keys = list(keys)
-    cols = target.columns
-    rest = [c for c in cols if c not in keys]
-    both = target.select(*cols).unionByName(source.select(*cols))
-    best = F.max(F.struct(*[F.col(c) for c in order], F.struct(*[F.col(c) for c in rest]).alias("row")))
-    picked = both.groupBy(*keys).agg(best.alias("_best"))
-    return picked.select(*keys, "_best.row.*").select(*cols)
+    current = target.select(*keys, F.struct(*[F.col(c) for c in order]).alias("_current"))
+    incoming = source.select(*keys, F.struct(*[F.col(c) for c in order]).alias("_incoming"))
+    older = current.join(incoming, on=keys, how="inner").where(F.col("_incoming") < F.col("_current"))
+    newer = source.join(older.select(*keys), on=keys, how="left_anti")
+    return upsert(target, newer, keys)
 
 
 def merge_table(
