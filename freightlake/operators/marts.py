@@ -109,8 +109,9 @@ def daily_kpi(events: DataFrame) -> DataFrame:
 def daily_kpi_from_fact(fact: DataFrame, dim_date: DataFrame, dim_rows: int | None = None) -> DataFrame:
     """The daily mart from the stored fact and calendar (inner join on ``date_sk``).
 
-    Over a fact built with ``date_join="date"`` this reproduces the original
-    job's inflated event counts; distinct shipment counts are unaffected.
+    Over a fact built with ``date_join="date"`` event counts are inflated by
+    the number of observed hours of each day; distinct shipment counts are
+    unaffected.
     """
     joined = lookup(fact, dim_date, "date_sk", how="inner", dim_rows=dim_rows)
     return joined.groupBy("event_date", "year", "month", "day").agg(

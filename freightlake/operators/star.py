@@ -142,7 +142,7 @@ def build_fact(silver: DataFrame, dims: dict[str, DataFrame] | None = None,
 
     ``date_join="hour"`` (default) gives one row per event. ``"date"`` joins
     the calendar on the date alone, repeating each event once per observed
-    hour of its day, as the original job did.
+    hour of its day (a compatibility mode for marts defined that way).
     """
     if date_join not in ("hour", "date"):
         raise ValueError("date_join must be 'hour' or 'date'")

@@ -151,7 +151,7 @@ def event_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_fact_date_fanout(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact joined to the calendar on date alone, as the original job built it."""
+    """The fact in date-join compatibility mode: one row per event and observed hour of its day."""
     return star.build_fact(_silver(spark, folder), date_join="date").select(
         "event_id", "shipment_id", "driver_sk", "status_sk", "date_sk", "elapsed_minutes", "is_delayed",
         "event_timestamp",
@@ -188,7 +188,7 @@ def daily_kpi(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_kpi_date_fanout(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily mart over the date-fan-out fact, reproducing the original job's counts."""
+    """The daily mart over the date-join compatibility fact, with its hour-inflated event counts."""
     silver = _silver(spark, folder)
     fact = star.build_fact(silver, date_join="date")
     return marts.daily_kpi_from_fact(fact, star.dim_date(silver)).select(

@@ -109,7 +109,7 @@ def test_marts_one_row_per_event(silver):
     assert [daily[dt.date(2024, 1, 2)][k] for k in ("total_events", "total_shipments", "delayed_events")] == [2, 2, 1]
 
 
-def test_date_fanout_reproduces_original_counts(silver):
+def test_date_join_mode_repeats_events_per_hour(silver):
     fact = star.build_fact(silver, date_join="date")
     assert fact.count() == 18
     daily = by_key(marts.daily_kpi_from_fact(fact, star.dim_date(silver)), "event_date")
