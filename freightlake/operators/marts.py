@@ -167,6 +167,17 @@ def warehouse_daily_kpi(events: DataFrame) -> DataFrame:
     )
 
 
+def driver_daily_kpi(events: DataFrame) -> DataFrame:
+    """Per (driver, UTC event date): events, shipments, DELIVERED events, delayed events, mean speed."""
+    return _dated(_nonnull(events, "driver_id")).groupBy("driver_id", "event_date").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct("shipment_id").alias("shipments"),
+        _delivered().alias("delivered_events"),
+        _delayed().alias("delayed_events"),
+        F.avg("vehicle_speed_kmh").alias("avg_speed"),
+    )
+
+
 def hourly_event_volume(events: DataFrame) -> DataFrame:
     """Events and distinct shipments per (UTC hour of event time, status)."""
     ts = F.col("event_timestamp")

@@ -208,6 +208,11 @@ def warehouse_daily_kpi(spark: SparkSession, folder: str) -> DataFrame:
     return marts.warehouse_daily_kpi(_silver(spark, folder))
 
 
+def driver_daily_kpi(spark: SparkSession, folder: str) -> DataFrame:
+    """Per driver and event date: events, shipments, deliveries, delays and mean speed."""
+    return marts.driver_daily_kpi(_silver(spark, folder))
+
+
 def hourly_event_volume(spark: SparkSession, folder: str) -> DataFrame:
     return marts.hourly_event_volume(_silver(spark, folder))
 
