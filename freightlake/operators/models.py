@@ -100,7 +100,7 @@ def train_delay_model(events: DataFrame, model_path: str,
     cutoff = F.lit(train_before).cast("timestamp")
     train = labelled.where(F.col("_at") < cutoff)
     test = labelled.where(F.col("_at") >= cutoff)
-    pipeline = Pipeline(stages=[_hasher(DELAY_FEATURES), LogisticRegression(maxIter=100, regParam=0.01)])
+    pipeline = Pipeline(stages=[_hasher(DELAY_FEATURES), LogisticRegression(maxIter=30, regParam=0.01)])
     pipeline.fit(train).write().overwrite().save(model_path)
     model = PipelineModel.load(model_path)
     scored = model.transform(test)

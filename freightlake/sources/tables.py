@@ -230,7 +230,7 @@ def merge_table(
     """
     keys = list(keys)
     if format == "delta":
-        return _merge_delta(spark, source, path, keys)
+        return _merge_delta(spark, source, path, keys, order, version)
     current = latest_snapshot(spark, path)
     if version is not None and current is not None and current >= version:
         base_version = max((v for v in snapshot_versions(spark, path) if v < version), default=None)
@@ -247,7 +247,15 @@ def merge_table(
     return new_version
 
 
-def _merge_delta(spark: SparkSession, source: DataFrame, path: str, keys: list[str]) -> int:
+def _merge_delta(spark: SparkSession, source: DataFrame, path: str, keys: list[str],
+                 order: Sequence[str] | None = None, version: int | None = None) -> int:
+    """``MERGE`` into a Delta table: update all columns of matches, insert the rest.
+
+    With ``order`` a match is updated only when the source row is not older.
+    With ``version`` the merge is tagged with Delta's transaction identifiers
+    (application id: the table path), so a retried batch is skipped by Delta
+    instead of being applied twice.
+    """
     try:
         from delta.tables import DeltaTable
     except ImportError as exc:
@@ -255,13 +263,22 @@ def _merge_delta(spark: SparkSession, source: DataFrame, path: str, keys: list[s
     if not DeltaTable.isDeltaTable(spark, path):
         source.write.format("delta").mode("overwrite").save(path)
         return 0
-    condition = " AND ".join(f"t.`{k}` = s.`{k}`" for k in keys)
-    (
-        DeltaTable.forPath(spark, path)
-        .alias("t")
-        .merge(source.alias("s"), condition)
-        .whenMatchedUpdateAll()
-        .whenNotMatchedInsertAll()
-        .execute()
-    )
+    on = " AND ".join(f"t.`{k}` = s.`{k}`" for k in keys)
+    newer = None
+    if order:
+        incoming = ", ".join(f"s.`{c}`" for c in order)
+        current = ", ".join(f"t.`{c}`" for c in order)
+        newer = f"struct({incoming}) >= struct({current})"
+    conf = spark.conf
+    if version is not None:
+        conf.set("spark.databricks.delta.write.txnAppId", path)
+        conf.set("spark.databricks.delta.write.txnVersion", str(int(version)))
+    try:
+        merge = DeltaTable.forPath(spark, path).alias("t").merge(source.alias("s"), on)
+        merge = merge.whenMatchedUpdateAll(condition=newer) if newer else merge.whenMatchedUpdateAll()
+        merge.whenNotMatchedInsertAll().execute()
+    finally:
+        if version is not None:
+            conf.unset("spark.databricks.delta.write.txnAppId")
+            conf.unset("spark.databricks.delta.write.txnVersion")
     return DeltaTable.forPath(spark, path).history(1).select("version").first()[0]
