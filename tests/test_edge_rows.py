@@ -142,3 +142,17 @@ def test_minutes_since_start_and_latest_state(silver):
 
 def test_null_status_rows_never_reach_status_marts(silver):
     assert silver.where(F.col("status").isNull()).count() == 0
+
+
+def test_split_loads_equal_one_load(spark, bronze):
+    import tempfile
+
+    from freightlake.sources.tables import merge_table, read_table
+
+    root = tempfile.mkdtemp(prefix="run-")
+    merge_table(spark, clean.clean_events(bronze), f"{root}/one", ["event_id"])
+    for part in (bronze.where("kafka_offset < 6"), bronze.where("kafka_offset >= 6")):
+        merge_table(spark, clean.clean_events(part), f"{root}/split", ["event_id"])
+    one = sorted(map(str, read_table(spark, f"{root}/one").collect()))
+    split = sorted(map(str, read_table(spark, f"{root}/split").collect()))
+    assert one == split
