@@ -90,7 +90,10 @@ def _clean_stream(spark: SparkSession, folder: str, name: str, views: list[str],
 def stream_silver_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The clean table (starting from ``silver_shipments``) with the topic's winning copies merged in."""
     job = _clean_stream(spark, folder, "silver-merge", [], initial=source_table(spark, folder, "silver_shipments"))
-    return job.clean_table()
+    return job.clean_table().select(
+        "event_id", "shipment_id", "status", "kafka_partition", "kafka_offset", "fuel_level_pct", "event_timestamp",
+        "delivery_progress", "is_delayed", "temperature_risk", "ingestion_timestamp",
+    )
 
 
 def stream_shipment_state(spark: SparkSession, folder: str) -> DataFrame:
