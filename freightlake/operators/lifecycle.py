@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightlake.functions import columns as C
+from freightlake.operators.quantiles import exact_quantiles
 from freightlake.operators.sequence import ordered_scan
 from freightlake.schema import CREATED, DELIVERED, STATUS_FLOW
 
@@ -181,13 +182,17 @@ def stage_duration_stats(events: DataFrame) -> DataFrame:
 
     The warehouse is that of the shipment's first event at the starting step.
     """
+    keys = ["warehouse", "from_status", "to_status"]
     durations = stage_durations(events, with_warehouse=True).where(F.col("warehouse").isNotNull())
-    return durations.groupBy("warehouse", "from_status", "to_status").agg(
+    stats = durations.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("shipments"),
         F.avg("minutes").alias("avg_minutes"),
-        F.median("minutes").cast("double").alias("median_minutes"),
         F.max("minutes").alias("max_minutes"),
     )
+    medians = exact_quantiles(durations, keys, "minutes", [0.5], names=["median_minutes"]).drop("n")
+    return stats.join(medians, on=keys, how="inner").select(
+        *keys, "shipments", "avg_minutes", "median_minutes", "max_minutes"
+    )
 
 
 def lead_times(events: DataFrame) -> DataFrame:
@@ -219,22 +224,15 @@ def lead_times(events: DataFrame) -> DataFrame:
 def route_lead_time_percentiles(events: DataFrame) -> DataFrame:
     """Exact lead-time distribution per route: count, mean, p50, p90, p99 (linear interpolation).
 
-    Lead times are whole minutes, so the exact percentile keeps one counter
-    per distinct minute value per route, a size bounded by the range of
-    lead times rather than by the number of shipments.
+    Quantiles are exact and computed without holding a route's lead times in
+    one task (see :func:`freightlake.operators.quantiles.exact_quantiles`).
     """
-    pct = F.percentile(F.col("lead_minutes"), F.array(F.lit(0.5), F.lit(0.9), F.lit(0.99)))
-    per_route = lead_times(events).groupBy("warehouse", "destination").agg(
-        F.count(F.lit(1)).alias("shipments"),
-        F.avg("lead_minutes").alias("avg_minutes"),
-        pct.alias("_p"),
+    keys = ["warehouse", "destination"]
+    leads = lead_times(events)
+    per_route = leads.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("shipments"), F.avg("lead_minutes").alias("avg_minutes")
     )
-    return per_route.select(
-        "warehouse",
-        "destination",
-        "shipments",
-        "avg_minutes",
-        F.col("_p")[0].cast("double").alias("p50"),
-        F.col("_p")[1].cast("double").alias("p90"),
-        F.col("_p")[2].cast("double").alias("p99"),
+    quantiles = exact_quantiles(leads, keys, "lead_minutes", [0.5, 0.9, 0.99], names=["p50", "p90", "p99"])
+    return per_route.join(quantiles.drop("n"), on=keys, how="inner").select(
+        *keys, "shipments", "avg_minutes", "p50", "p90", "p99"
     )
