@@ -86,8 +86,11 @@ def data_quality_summary(bronze: DataFrame, late_minutes: float = LATE_MINUTES)
         F.count_if(F.col("event_id").isNotNull()).alias("_with_id"),
         F.count_if(_broker_delay_minutes() > late_minutes).alias("late"),
     )
+    # replayed landings repeat a record's coordinates, so the first record of an event
+    # can be taken from the raw rows directly, without the record dedup
     first_of_event = (
-        recs.where(F.col("event_id").isNotNull())
+        bronze.select("event_id", "kafka_timestamp", "kafka_partition", "kafka_offset")
+        .where(F.col("event_id").isNotNull())
         .groupBy("event_id")
         .agg(F.min(F.struct(*["kafka_timestamp", "kafka_partition", "kafka_offset"])).alias("_first"))
         .groupBy(C.utc_date(F.col("_first.kafka_timestamp")).alias("broker_date"))
