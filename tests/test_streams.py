@@ -105,3 +105,24 @@ def test_vehicle_sessions_gap_rule(spark):
     events = spark.createDataFrame(rows, "vehicle_id string, shipment_id string, event_timestamp timestamp")
     got = sorted((r["events"], r["shipments"]) for r in vehicle_sessions(events).collect())
     assert got == [(1, 1), (1, 1), (3, 2)]
+
+
+def test_watermarked_windows_are_final_counts(spark, topic_files):
+    from freightlake.functions import columns as C
+    from freightlake.functions.columns import is_valid_event
+
+    path, records = topic_files
+    run = tempfile.mkdtemp(prefix="run-")
+    merge.start_windowed_counts(_stream(spark, path), f"{run}/w", f"{run}/ck").awaitTermination()
+    emitted = read_table(spark, f"{run}/w")
+    rows = decode_messages(records).where(is_valid_event()).withColumn("ts", C.event_timestamp("event_time"))
+    batch = (
+        rows.where("ts is not null")
+        .groupBy(F.window("ts", "15 minutes")["start"].alias("window_start"))
+        .agg(F.count(F.lit(1)).alias("records"))
+    )
+    got = {r["window_start"]: r["records"] for r in emitted.collect()}
+    full = {r["window_start"]: r["records"] for r in batch.collect()}
+    assert got and emitted.select("window_start").distinct().count() == emitted.count()
+    # a window is written once; late rows dropped after it closed can only lower its count
+    assert all(count <= full[start] for start, count in got.items())
