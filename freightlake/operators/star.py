@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -107,8 +108,11 @@ def lookup(df: DataFrame, dim: DataFrame, on: Sequence[str] | str, how: str = "l
     Larger dimensions take a shuffle join, where adaptive execution splits
     skewed partitions.
     """
-    rows = dim.count() if dim_rows is None else dim_rows
-    side = F.broadcast(dim) if rows <= broadcast_limit else dim
+    if dim_rows is None:
+        # counted once and reused by the join instead of being evaluated twice
+        dim = dim.persist(StorageLevel.MEMORY_AND_DISK)
+        dim_rows = dim.count()
+    side = F.broadcast(dim) if dim_rows <= broadcast_limit else dim
     return df.join(side, on=on, how=how)
 
 
