@@ -126,3 +126,21 @@ def test_watermarked_windows_are_final_counts(spark, topic_files):
     assert got and emitted.select("window_start").distinct().count() == emitted.count()
     # a window is written once; late rows dropped after it closed can only lower its count
     assert all(count <= full[start] for start, count in got.items())
+
+
+def test_topic_copy_replaces_existing_row_even_if_older(spark, topic_files):
+    path, records = topic_files
+    parsed = stamp_ingestion(decode_messages(records), at=dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc))
+    winners = _batch_winners(records)
+    one = winners.orderBy("event_id").limit(1)
+    # an existing clean row for that event, made up for the test with later broker coordinates
+    existing = one.withColumn("kafka_timestamp", F.lit(dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)).cast("timestamp"))
+    existing = existing.withColumn("status", F.lit("EXISTING"))
+    run = tempfile.mkdtemp(prefix="run-")
+    job = merge.CleanStream(spark, run, initial=existing)
+    job.process(parsed, 0)
+    event_id = one.first()["event_id"]
+    row = job.clean_table().where(F.col("event_id") == event_id).first()
+    assert row["status"] != "EXISTING"
+    assert job.clean_table().count() == winners.count()
+    assert merge.TOPIC_ORDER not in job.clean_table().columns
