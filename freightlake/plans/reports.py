@@ -122,26 +122,32 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def driver_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Driver dimension: each distinct driver id of the clean table with its surrogate key."""
     return star.dim_driver(_silver(spark, folder))
 
 
 def vehicle_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicle dimension: each distinct vehicle id of the clean table with its surrogate key."""
     return star.dim_vehicle(_silver(spark, folder))
 
 
 def warehouse_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Warehouse dimension: each distinct origin warehouse name (exact spelling) with its key."""
     return star.dim_warehouse(_silver(spark, folder))
 
 
 def destination_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Destination dimension: each distinct destination (exact spelling) with its key."""
     return star.dim_destination(_silver(spark, folder))
 
 
 def status_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Status dimension: each distinct status with its flow step and key; unknown statuses get step 0."""
     return star.dim_status(_silver(spark, folder))
 
 
 def date_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar dimension: one row per observed UTC date and hour of event time, with its parts."""
     return star.dim_date(_silver(spark, folder))
 
 
@@ -172,18 +178,22 @@ def warehouse_kpi(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def driver_kpi(spark: SparkSession, folder: str) -> DataFrame:
+    """Per driver: shipments handled, DELIVERED events, mean speed and mean fuel level."""
     return marts.driver_kpi(_silver(spark, folder))
 
 
 def vehicle_kpi(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vehicle: mean fuel level, low-fuel events and high-speed events."""
     return marts.vehicle_kpi(_silver(spark, folder))
 
 
 def status_kpi(spark: SparkSession, folder: str) -> DataFrame:
+    """Per status: events and distinct shipments ever seen in that status."""
     return marts.status_kpi(_silver(spark, folder))
 
 
 def daily_kpi(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC event date: events, distinct shipments and delayed events; late events count on their own date."""
     return marts.daily_kpi(_silver(spark, folder))
 
 
@@ -197,14 +207,17 @@ def daily_kpi_date_fanout(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def route_kpi(spark: SparkSession, folder: str) -> DataFrame:
+    """Per origin warehouse and destination: shipments, events, deliveries, delays and mean elapsed minutes."""
     return marts.route_kpi(_silver(spark, folder))
 
 
 def destination_kpi(spark: SparkSession, folder: str) -> DataFrame:
+    """Per destination: shipments, DELIVERED events, delayed events and mean elapsed minutes."""
     return marts.destination_kpi(_silver(spark, folder))
 
 
 def warehouse_daily_kpi(spark: SparkSession, folder: str) -> DataFrame:
+    """Per warehouse and UTC event date: events, shipments, delays, low-fuel events, mean elapsed minutes."""
     return marts.warehouse_daily_kpi(_silver(spark, folder))
 
 
@@ -214,14 +227,17 @@ def driver_daily_kpi(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_event_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Events and distinct shipments per UTC hour of event time and status, for load monitoring."""
     return marts.hourly_event_volume(_silver(spark, folder))
 
 
 def on_time_delivery_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per origin warehouse: DELIVERED events on time, late and unknown, and the on-time share."""
     return marts.on_time_delivery_rate(_silver(spark, folder))
 
 
 def cold_chain_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Fragile shipments with cold or heat readings: counts and temperature extremes."""
     return marts.cold_chain_exposure(_silver(spark, folder))
 
 
@@ -234,42 +250,52 @@ def top_shipments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shipment_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest clean event of every shipment and whether the shipment is still in flight."""
     return lifecycle.shipment_state(_silver(spark, folder))
 
 
 def in_flight_shipments(spark: SparkSession, folder: str) -> DataFrame:
+    """Undelivered shipments with hours since their last report, to chase stuck parcels."""
     return lifecycle.in_flight_shipments(_silver(spark, folder))
 
 
 def shipment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per shipment: span, furthest step, delivery, delays, drivers, vehicles, low fuel."""
     return lifecycle.shipment_summary(_silver(spark, folder))
 
 
 def shipment_reassignments(spark: SparkSession, folder: str) -> DataFrame:
+    """Shipments seen with more than one driver, vehicle or origin warehouse."""
     return lifecycle.shipment_reassignments(_silver(spark, folder))
 
 
 def minutes_since_start(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole minutes from each shipment's earliest event to each of its events."""
     return lifecycle.elapsed_since_start(_silver(spark, folder))
 
 
 def trip_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip number of each event of a reused shipment id, counted by CREATED events up to it."""
     return lifecycle.shipment_trip_split(_silver(spark, folder))
 
 
 def sequence_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Shipments whose step sequence runs backwards or that carry statuses outside the flow."""
     return lifecycle.status_sequence_anomalies(_silver(spark, folder))
 
 
 def stage_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes each shipment took between first reaching consecutive steps of the flow."""
     return lifecycle.stage_durations(_silver(spark, folder))
 
 
 def stage_duration_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per warehouse and step pair: shipments, mean, exact median and maximum minutes."""
     return lifecycle.stage_duration_stats(_silver(spark, folder))
 
 
 def lead_time_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per route: delivered shipments, mean and exact p50/p90/p99 lead time in minutes."""
     return lifecycle.route_lead_time_percentiles(_silver(spark, folder))
 
 
@@ -277,10 +303,12 @@ def lead_time_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_daily_shipments(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC event date: exact events and an HLL++ estimate of distinct shipments (1 % RSD)."""
     return sketches.approx_daily_shipments(_silver(spark, folder))
 
 
 def approx_lead_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per route: exact shipment count and sketched median and 90th percentile lead time."""
     return sketches.approx_route_lead_time_quantiles(_silver(spark, folder))
 
 
