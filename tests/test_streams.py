@@ -144,3 +144,24 @@ def test_topic_copy_replaces_existing_row_even_if_older(spark, topic_files):
     assert row["status"] != "EXISTING"
     assert job.clean_table().count() == winners.count()
     assert merge.TOPIC_ORDER not in job.clean_table().columns
+
+
+def test_corrected_copy_moving_an_event_refreshes_both_keys(spark):
+    # made-up records: one event first reported for shipment A, then corrected to shipment B
+    import json
+
+    base = {"event_id": "e1", "driver_id": "D", "vehicle_id": "V", "warehouse": "W", "destination": "X",
+            "status": "IN_TRANSIT", "temperature_c": 5.0, "vehicle_speed_kmh": 50, "fuel_level_pct": 50,
+            "is_fragile": False, "estimated_delivery_minutes": 100, "elapsed_minutes": 10,
+            "event_time": "2026-02-02T10:00:00Z"}
+    first = json.dumps({**base, "shipment_id": "A"})
+    second = json.dumps({**base, "shipment_id": "B"})
+    t0 = dt.datetime(2026, 2, 2, 10, 0, tzinfo=dt.timezone.utc)
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    batch0 = spark.createDataFrame([(b"A", first.encode(), "t", 0, 1, t0)], schema)
+    batch1 = spark.createDataFrame([(b"B", second.encode(), "t", 0, 2, t0 + dt.timedelta(hours=1))], schema)
+    run = tempfile.mkdtemp(prefix="run-")
+    job = merge.CleanStream(spark, run, views=["shipment_state"])
+    job.process(stamp_ingestion(decode_messages(batch0)), 0)
+    job.process(stamp_ingestion(decode_messages(batch1)), 1)
+    assert [r["shipment_id"] for r in job.view("shipment_state").collect()] == ["B"]
