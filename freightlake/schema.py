@@ -65,6 +65,26 @@ DERIVED_COLUMNS = [
 ]
 SILVER_COLUMNS = [*BRONZE_COLUMNS, *DERIVED_COLUMNS]
 
+# Types of the clean table, in column order.
+SILVER_SCHEMA = StructType(
+    [
+        StructField("kafka_key", StringType()),
+        StructField("raw_json", StringType()),
+        StructField("kafka_topic", StringType()),
+        StructField("kafka_partition", IntegerType()),
+        StructField("kafka_offset", LongType()),
+        StructField("kafka_timestamp", TimestampType()),
+        *PAYLOAD_SCHEMA.fields,
+        StructField("ingestion_timestamp", TimestampType()),
+        StructField("event_timestamp", TimestampType()),
+        StructField("delivery_progress", IntegerType()),
+        StructField("is_delayed", BooleanType()),
+        StructField("fuel_risk", StringType()),
+        StructField("speed_risk", StringType()),
+        StructField("temperature_risk", StringType()),
+    ]
+)
+
 # The delivery flow, in order; a status's step is its 1-based position.
 STATUS_FLOW = [
     "CREATED",

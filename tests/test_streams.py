@@ -52,18 +52,21 @@ def test_clean_stream_matches_batch_and_views(spark, topic_files):
     assert sorted(job.view("vehicle_sessions").collect()) == sorted(vehicle_sessions(expected).collect())
 
 
-def test_replayed_batch_changes_nothing(spark, topic_files):
+@pytest.mark.parametrize("compact_every", [1, 16])
+def test_replayed_batch_changes_nothing(spark, topic_files, compact_every):
     path, records = topic_files
     run = tempfile.mkdtemp(prefix="run-")
-    job = merge.CleanStream(spark, run)
+    job = merge.CleanStream(spark, run, views=["warehouse_kpi"], compact_every=compact_every)
     # a replayed micro-batch carries the batch time recorded in the offset log, so stamp a fixed time
     parsed = stamp_ingestion(decode_messages(records), at=dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc))
     first, second = parsed.where("partition < 6"), parsed.where("partition >= 6")
     job.process(first, 0)
     job.process(second, 1)
     before = sorted(map(str, job.clean_table().collect()))  # text form, so NaN readings compare equal
+    view = sorted(map(str, job.view("warehouse_kpi").collect()))
     job.process(second, 1)
     assert sorted(map(str, job.clean_table().collect())) == before
+    assert sorted(map(str, job.view("warehouse_kpi").collect())) == view
 
 
 def test_event_dedup_state_survives_restart(spark, topic_files, data_dir):
@@ -165,3 +168,16 @@ def test_corrected_copy_moving_an_event_refreshes_both_keys(spark):
     job.process(stamp_ingestion(decode_messages(batch0)), 0)
     job.process(stamp_ingestion(decode_messages(batch1)), 1)
     assert [r["shipment_id"] for r in job.view("shipment_state").collect()] == ["B"]
+
+
+def test_compaction_does_not_change_results(spark, topic_files):
+    path, records = topic_files
+    results = []
+    for every in (1, 2, 100):
+        run = tempfile.mkdtemp(prefix="run-")
+        job = merge.CleanStream(spark, run, views=["shipment_state"], compact_every=every)
+        job.start(_stream(spark, path), f"{run}/ck").awaitTermination()
+        # each run stamps its own processing time, so the landing time is left out
+        results.append((sorted(map(str, job.clean_table().drop("ingestion_timestamp").collect())),
+                        sorted(map(str, job.view("shipment_state").collect()))))
+    assert results[0] == results[1] == results[2]
