@@ -15,9 +15,8 @@ REPORTS = [
     (name, fn) for name, fn in inspect.getmembers(reports, inspect.isfunction)
     if not name.startswith("_") and fn.__module__ == reports.__name__
 ]
-# Reports whose only unpartitioned window runs over a bounded summary (top 20 rows, or
-# at most one Misra-Gries summary per partition), not over a table.
-SMALL_GLOBAL_WINDOWS = {"top_shipments", "approx_heavy_shipments"}
+# The ranking of the top-20 report numbers its 20 rows with an unpartitioned window.
+SMALL_GLOBAL_WINDOWS = {"top_shipments"}
 
 
 def _plan(df) -> str:
