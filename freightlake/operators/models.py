@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
@@ -96,16 +97,20 @@ def train_delay_model(events: DataFrame, model_path: str,
     ``train_before`` on.
     """
     features = shipment_features(events)
-    labelled = delay_labels(events).join(features, "shipment_id")
-    cutoff = F.lit(train_before).cast("timestamp")
-    train = labelled.where(F.col("_at") < cutoff)
-    test = labelled.where(F.col("_at") >= cutoff)
-    pipeline = Pipeline(stages=[_hasher(DELAY_FEATURES), LogisticRegression(maxIter=30, regParam=0.01)])
-    pipeline.fit(train).write().overwrite().save(model_path)
-    model = PipelineModel.load(model_path)
-    scored = model.transform(test)
-    auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored)
-    return DelayModel(model, float(auc), train.count(), test.count())
+    # one row per delivered shipment, read by the fit, the evaluation and the counts
+    labelled = delay_labels(events).join(features, "shipment_id").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cutoff = F.lit(train_before).cast("timestamp")
+        train = labelled.where(F.col("_at") < cutoff)
+        test = labelled.where(F.col("_at") >= cutoff)
+        pipeline = Pipeline(stages=[_hasher(DELAY_FEATURES), LogisticRegression(maxIter=30, regParam=0.01)])
+        pipeline.fit(train).write().overwrite().save(model_path)
+        model = PipelineModel.load(model_path)
+        scored = model.transform(test)
+        auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored)
+        return DelayModel(model, float(auc), train.count(), test.count())
+    finally:
+        labelled.unpersist()
 
 
 def score_delay(model: PipelineModel, events: DataFrame) -> DataFrame:
@@ -127,15 +132,18 @@ def train_eta_model(events: DataFrame, model_path: str) -> EtaModel:
     """
     data = lead_times(events).select("shipment_id", F.log1p(F.col("lead_minutes").cast("double")).alias("label")).join(
         shipment_features(events), "shipment_id"
-    )
-    pipeline = Pipeline(stages=[_hasher(ETA_FEATURES), LinearRegression(maxIter=50, regParam=0.01)])
-    pipeline.fit(data).write().overwrite().save(model_path)
-    model = PipelineModel.load(model_path)
-    pred = model.transform(data).withColumns(
-        {"_minutes": F.expm1("prediction"), "_actual": F.expm1("label")}
-    )
-    rmse = RegressionEvaluator(labelCol="_actual", predictionCol="_minutes", metricName="rmse").evaluate(pred)
-    return EtaModel(model, float(rmse))
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        pipeline = Pipeline(stages=[_hasher(ETA_FEATURES), LinearRegression(maxIter=50, regParam=0.01)])
+        pipeline.fit(data).write().overwrite().save(model_path)
+        model = PipelineModel.load(model_path)
+        pred = model.transform(data).withColumns(
+            {"_minutes": F.expm1("prediction"), "_actual": F.expm1("label")}
+        )
+        rmse = RegressionEvaluator(labelCol="_actual", predictionCol="_minutes", metricName="rmse").evaluate(pred)
+        return EtaModel(model, float(rmse))
+    finally:
+        data.unpersist()
 
 
 def predict_eta(model: PipelineModel, events: DataFrame) -> DataFrame:
