@@ -82,6 +82,14 @@ def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[Texts]:
         row = stop
 
 
+def hash_spans(texts: Texts, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
+    """Hashes of the bytes from each start to its end; ``fold_case`` takes A-Z as a-z."""
+    data = texts.data
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum((_FOLDED if fold_case else _CODES)[data] * _powers(_BASE, len(data)), out=sums[1:], dtype=np.uint64)
+    return mix((sums[ends] - sums[starts]) * _powers(pow(_BASE, -1, 1 << 64), len(data) + 1)[starts])
+
+
 @dataclass
 class Words:
     """The words of some texts. ``bounds[i]:bounds[i + 1]`` are the words of text i."""
@@ -113,10 +121,7 @@ def split(texts: Texts, fold_case: bool = False) -> Words:
     finishes[tails] = inside[tails]
     starts = np.flatnonzero(begins)
     ends = np.flatnonzero(finishes) + 1
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((_FOLDED if fold_case else _CODES)[data] * _powers(_BASE, len(data)), out=sums[1:], dtype=np.uint64)
-    hashes = (sums[ends] - sums[starts]) * _powers(pow(_BASE, -1, 1 << 64), len(data) + 1)[starts]
-    return Words(starts, ends, mix(hashes), np.searchsorted(starts, offsets))
+    return Words(starts, ends, hash_spans(texts, starts, ends, fold_case), np.searchsorted(starts, offsets))
 
 
 def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
