@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from freightlake.llm.tables import resettled, stored
 
 
-def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first())
+def _settled(edges: DataFrame) -> bool:
+    """Whether each node has one root, which hangs on no other node."""
+    ends = edges.select("node", F.lit(1).alias("up"), F.lit(0).alias("down")).union(edges.select("root", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).filter("up + down > 1").isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -27,8 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     a, b = links.columns
     edges = stored(links.filter(F.col(a) != F.col(b)).select(
         F.greatest(a, b).cast("long").alias("node"), F.least(a, b).cast("long").alias("root")).distinct(), "links")
-    state = _state(edges)
-    while True:
+    while not _settled(edges):
         both = edges.union(edges.select("root", "node"))
         lowest = both.groupBy("node").agg(F.min("root").alias("low")).select("node", F.least("node", "low").alias("low"))
         wide = (both.join(resettled(lowest), "node").filter("root > node")
@@ -37,6 +38,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         near = wide.join(resettled(lowest), "node")
         edges = stored(near.filter("root != low").select(F.col("root").alias("node"), F.col("low").alias("root"))
                        .union(near.select("node", "low")).distinct(), "links")
-        before, state = state, _state(edges)
-        if state == before:
-            return edges
+    return edges

@@ -11,11 +11,12 @@ probability below 3e-7. So two linked sketches, ordered from the rarest value
 to the most frequent, meet among their first values, and only these go into the
 inverted lists. Passages that many documents share are frequent and stay out.
 
-Documents with equal sets are one class and go on as one. Each inverted list
-first compares its members with one of them, which joins a large group of
-copies with as many comparisons as it has members. Only members that are still
-in different groups are then compared with each other. Every link is confirmed
-on the full sets.
+Documents with equal sets are one class and go on as one. Those of which more
+than a quarter of the set occurs in no other candidate can't have a link and
+drop out. Each inverted list first compares its members with one of them, which
+joins a large group of copies with as many comparisons as it has members. Only
+members that are still in different groups are then compared with each other,
+by longer sketches of their union. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 75
 #: Hashes in a sketch, and how many of them two linked documents share at least.
 SKETCH, COMMON = 32, 11
+#: The same for the estimate of a pair's similarity (missed with a probability below 3e-7).
+LONG_SKETCH, LONG_COMMON = 128, 70
 #: Tasks among which the comparisons with one document are spread.
 SPREAD = 64
 
@@ -75,57 +78,69 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_shingles", "set_a", "set_b", "sketch"])
 
 
+def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_sets(batch.column(1)), pa.list_(pa.int64()))], names=["doc", "hashes"])
+
+
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each text with the last head, the row without ``other``, before it."""
+    """Compare each set with the last head, the row without ``other``, before it."""
     head = np.zeros(0, dtype=np.int64)
     for batch in batches:
         pairs = []
-        for doc, other, own in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), _sets(batch.column(3)), strict=True):
+        for doc, other, hashes in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), batch.column(3), strict=True):
+            own = hashes.values.to_numpy()
             if other is None:
-                head = own
+                head = own.copy()
                 continue
             common = len(np.intersect1d(head, own, assume_unique=True))
-            if 100 * common >= SIMILARITY * (len(head) + len(own) - common) > 0:
+            if 100 * common >= SIMILARITY * (len(head) + len(own) - common):
                 pairs.append((doc, other))
         yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], names=["doc", "other"])
 
 
-def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (doc, other) that are similar enough on their full sets.
 
-    A document's text meets those of its partners in up to ``SPREAD`` tasks,
-    one after the other, so neither copies of its text nor a large group of
-    partners come together.
+    A document's set meets those of its partners in up to ``SPREAD`` tasks, one
+    after the other, so neither copies of its set nor a large group of partners
+    come together.
     """
     pairs = pairs.withColumn("part", F.pmod(F.xxhash64("other"), F.lit(SPREAD)).cast("int"))
-    partners = pairs.join(texts.withColumnRenamed("doc_id", "other"), "other").select("doc", "part", "other", "text")
-    heads = (pairs.select("doc", "part").distinct().join(texts.withColumnRenamed("doc_id", "doc"), "doc")
-             .select("doc", "part", F.lit(None).cast("long").alias("other"), "text"))
+    partners = pairs.join(sets.select(F.col("doc").alias("other"), "hashes"), "other").select("doc", "part", "other", "hashes")
+    heads = pairs.select("doc", "part").distinct().join(sets, "doc").select("doc", "part", F.lit(None).cast("long").alias("other"), "hashes")
     tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (heads.union(partners).repartition(tasks, "doc", "part")
             .sortWithinPartitions("doc", "part", F.col("other").asc_nulls_first())
             .mapInArrow(_confirm, "doc long, other long"))
 
 
-def _alike(size_a: Column, sketch_a: Column, size_b: Column, sketch_b: Column) -> Column:
-    """Whether two sets can be similar enough by their sizes and the sketch of their union."""
-    union = F.slice(F.array_sort(F.array_union(sketch_a, sketch_b)), 1, SKETCH)
-    common = F.size(F.array_intersect(union, F.array_intersect(sketch_a, sketch_b)))
-    return ((F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * SIMILARITY)
-            & (common * SKETCH >= F.size(union) * COMMON))
+def _possible(a: str, b: str) -> Column:
+    """Whether two sets can be similar enough by their sizes and how much of them others share."""
+    size, shared = F.col(f"{a}.size") + F.col(f"{b}.size"), F.least(f"{a}.shared", f"{b}.shared")
+    return shared * 100 >= (size - shared) * SIMILARITY
+
+
+def _alike(a: str, b: str) -> Column:
+    """Whether two sets are likely to be similar enough by the sketch of their union."""
+    in_both = F.array_intersect(f"{a}.sketch", f"{b}.sketch")
+    union = F.slice(F.array_sort(F.array_union(f"{a}.sketch", f"{b}.sketch")), 1, LONG_SKETCH)
+    whole = F.greatest(f"{a}.size", f"{b}.size") <= LONG_SKETCH
+    exact = F.size(in_both) * 100 >= (F.col(f"{a}.size") + F.col(f"{b}.size") - F.size(in_both)) * SIMILARITY
+    return F.when(whole, exact).otherwise(F.size(F.array_intersect(union, in_both)) * LONG_SKETCH >= F.size(union) * LONG_COMMON)
 
 
 def _inverted_lists(classes: DataFrame) -> DataFrame:
-    """(value, doc, size, sketch): the rarest retained values of each class, if others have them too."""
+    """(value, doc): the rarest retained values of each class, if others have them too."""
     values = classes.select("doc", F.explode("sketch").alias("value"))
     shared = values.groupBy("value").agg(F.count("*").alias("docs")).filter("docs > 1")
     shared = (values.join(resettled(shared), "value")
               .groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("docs", "value"))).alias("shared")))
     # the values that no other document has are the rarest and take up the first places
-    places = F.size("sketch") - F.ceil(F.size("sketch") * COMMON / SKETCH) + 1 - (F.size("sketch") - F.size("shared"))
-    return (classes.join(shared, "doc")
-            .withColumn("first", F.slice("shared", F.lit(1), F.greatest(places.cast("int"), F.lit(0))))
-            .select(F.explode("first.value").alias("value"), "doc", "size", "sketch"))
+    length = F.least("size", F.lit(SKETCH))
+    places = F.size("shared") - F.ceil(length * COMMON / SKETCH) + 1
+    return (classes.select("doc", "size").join(shared, "doc").filter(places > 0)
+            .select(F.explode(F.slice("shared", F.lit(1), places.cast("int"))["value"]).alias("value"), "doc"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -150,29 +165,35 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                .select("doc", F.col("n_shingles").alias("size"), "sketch"))
 
     lists = stored(_inverted_lists(classes), "lists")
-    listed = stored(texts.join(lists.select(F.col("doc").alias("doc_id")).distinct(), "doc_id")
-                    .dropDuplicates(["doc_id"]), "texts")
-
-    heads = lists.groupBy("value").agg(F.min(F.struct("doc", "size", "sketch")).alias("head"))
-    stars = (lists.join(resettled(heads), "value")
-             .filter((F.col("doc") > F.col("head.doc")) & _alike(F.col("size"), F.col("sketch"), F.col("head.size"), F.col("head.sketch")))
-             .select(F.col("head.doc").alias("doc"), F.col("doc").alias("other")).distinct())
-    links = stored(_links(stars, listed), "links")
-    roots = connected_components(links)
+    sets = stored(texts.join(lists.select(F.col("doc").alias("doc_id")).distinct(), "doc_id")
+                  .dropDuplicates(["doc_id"]).mapInArrow(_full_sets, "doc long, hashes array<long>"), "sets")
+    alone = (sets.select("doc", F.explode("hashes").alias("hash")).groupBy("hash").agg(F.count("*").alias("docs"), F.min("doc").alias("doc"))
+             .filter("docs = 1").groupBy("doc").agg(F.count("*").alias("alone")))
+    able = stored(sets.join(alone, "doc", "left").select(
+        "doc", F.size("hashes").alias("size"), (F.size("hashes") - F.coalesce("alone", F.lit(0))).alias("shared"),
+        F.slice("hashes", 1, LONG_SKETCH).alias("sketch")).filter(F.col("shared") * 100 >= F.col("size") * SIMILARITY), "able")
+    lists = stored(lists.join(able.drop("sketch"), "doc"), "lists")
+
+    heads = lists.groupBy("value").agg(F.min(F.struct("doc", "size", "shared")).alias("head"))
+    stars = (lists.alias("own").join(resettled(heads), "value").filter((F.col("doc") > F.col("head.doc")) & _possible("own", "head"))
+             .select(F.col("head.doc").alias("doc"), F.col("own.doc").alias("other")).distinct())
+    stars = stored(stars.join(able.alias("a"), stars["doc"] == F.col("a.doc")).join(able.alias("b"), F.col("other") == F.col("b.doc"))
+                   .filter(_alike("a", "b")).select(stars["doc"], "other"), "stars")
+    roots = connected_components(_links(stars, sets))
 
     placed = lists.join(roots.withColumnRenamed("node", "doc"), "doc", "left").withColumn("root", F.coalesce("root", "doc"))
     mixed = (placed.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min(F.struct("doc", "root")).alias("head"))
              .filter("low < high").select("value", F.col("head.root").alias("main")))
     placed = stored(placed.join(resettled(mixed), "value"), "mixed")
-    # members outside the head's group, each with all that are in other groups
-    a, b = placed.filter("root != main").alias("a"), placed.alias("b")
-    rest = (a.join(b, F.col("a.value") == F.col("b.value"))
+    values = placed.groupBy("doc").agg(F.collect_list("value").alias("values"))
+    placed = placed.join(values.join(able.select("doc", "sketch"), "doc"), "doc")
+    # members outside the head's group, each with all in other groups, in the first list that they share
+    rest = (placed.filter("root != main").alias("a").join(placed.alias("b"), F.col("a.value") == F.col("b.value"))
             .filter((F.col("a.root") != F.col("b.root")) & ((F.col("b.root") == F.col("b.main")) | (F.col("a.doc") < F.col("b.doc")))
-                    & _alike(F.col("a.size"), F.col("a.sketch"), F.col("b.size"), F.col("b.sketch")))
-            .select(F.least("a.doc", "b.doc").alias("doc"), F.greatest("a.doc", "b.doc").alias("other"))
-            .distinct().join(stars, ["doc", "other"], "left_anti"))
-    more = _links(rest, listed)
-    roots = connected_components(links.union(more))
+                    & _possible("a", "b") & (F.array_min(F.array_intersect("a.values", "b.values")) == F.col("a.value")) & _alike("a", "b"))
+            .select(F.least("a.doc", "b.doc").alias("doc"), F.greatest("a.doc", "b.doc").alias("other")))
+    rest = stored(rest.distinct().join(stars, ["doc", "other"], "left_anti"), "rest")
+    roots = connected_components(_links(rest, sets).union(roots))
 
     return (members.join(roots.withColumnRenamed("node", "doc"), "doc", "left")
             .select("doc_id", "n_shingles", F.coalesce("root", "doc").alias("component_id"))
