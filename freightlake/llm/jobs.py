@@ -7,15 +7,36 @@ that two runs can be compared without moving the texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlake.llm import bpe, near_dedup, quality, sharding, substring_dedup
+from freightlake.llm import bpe, language, near_dedup, quality, sharding, substring_dedup, toxicity
 from freightlake.sources.tables import new_run_folder, source_table
 
 SHARDS = 24
 
 
+def _part_of(doc_id: str, parts: int) -> Column:
+    """A fixed part of the documents, from 0 to ``parts`` - 1."""
+    return F.crc32(F.col(doc_id).cast("string")) % parts
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a fifth of them (``held_out``) is never learned from."""
+    docs = source_table(spark, folder, "documents")
+    model = toxicity.train(docs, source_table(spark, folder, "labels").filter(_part_of("doc_id", 5) != 0))
+    return toxicity.score(docs, model).select(
+        "doc_id", F.coalesce(_part_of("doc_id", 5) == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; a quarter of them (``held_out``) is never learned from."""
+    docs = source_table(spark, folder, "documents")
+    trees = language.train(docs.filter(_part_of("doc_id", 4) != 2))
+    return language.identify(docs, trees).select(
+        "doc_id", F.coalesce(_part_of("doc_id", 4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score", "bits_per_byte")
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every text and decode it again: token count and digests of both results."""
     decoded = bpe.decode(bpe.encode(source_table(spark, folder, "documents")))
