@@ -10,7 +10,7 @@ frozen after training, so a code length doesn't depend on the order of texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -146,13 +146,14 @@ def train(labelled: DataFrame, rows: int = TRAIN_ROWS) -> Trees:
     return Trees.build(languages, language, counts["gram"].to_numpy().astype(np.uint32), counts["n"].to_numpy())
 
 
-def identify(docs: DataFrame, trees: Trees) -> DataFrame:
+def identify(docs: DataFrame, trees: Trees, carry: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` and ``bits_per_byte`` of each row's whole ``text``.
 
     ``score`` is the winner's share of the probability that all languages give
     the text. A text that is null or has no letter is ``und`` with a score of 0,
     and so is every text if no language was learned. Of equally short codes the
-    first language in the alphabet wins.
+    first language in the alphabet wins. The columns that ``carry`` names follow
+    unchanged.
     """
     shared = docs.sparkSession.sparkContext.broadcast(trees)
 
@@ -170,10 +171,15 @@ def identify(docs: DataFrame, trees: Trees) -> DataFrame:
                     best[known] = bits.argmin(axis=1)
                     score[known] = 1 / np.exp2(np.maximum(least[:, None] - bits, -1000)).sum(axis=1)
                     rate[known] = least / np.diff(texts.offsets)[known]
+                doc_id, _, _, *carried = (column.slice(texts.first_row, len(texts)) for column in batch.columns)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(texts.first_row, len(texts)), pa.array(names[best], pa.string()), pa.array(score), pa.array(rate)],
-                    names=["doc_id", "lang_pred", "score", "bits_per_byte"])
+                    [doc_id, pa.array(names[best], pa.string()), pa.array(score), pa.array(rate), *carried],
+                    names=["doc_id", "lang_pred", "score", "bits_per_byte", *batch.schema.names[3:]])
 
     text = F.col("text").cast("string")
-    return (docs.select("doc_id", text.alias("text"), F.coalesce(text.rlike("\\p{L}"), F.lit(False)).alias("letters"))
-            .mapInArrow(rows, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double, bits_per_byte double"))
+    carried = [f"carried_{i}" for i in range(len(carry))]
+    types = "".join(f", {name} {docs.schema[c].dataType.simpleString()}" for c, name in zip(carry, carried, strict=True))
+    return (docs.select("doc_id", text.alias("text"), F.coalesce(text.rlike("\\p{L}"), F.lit(False)).alias("letters"),
+                        *(F.col(c).alias(name) for c, name in zip(carry, carried, strict=True)))
+            .mapInArrow(rows, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double, bits_per_byte double" + types)
+            .toDF("doc_id", "lang_pred", "score", "bits_per_byte", *carry))

@@ -19,7 +19,7 @@ other. Rows with a null id stay whole, and nothing is removed on their account.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -67,7 +67,7 @@ def _ids(column: pa.Array) -> np.ndarray:
 
 
 def _half_windows(window: int):
-    """(key, id, position, repeats): the anchors of a batch.
+    """(key, id, place): the anchors of a batch; ``place`` is twice the position, plus 1 if the anchor repeats.
 
     Anchors that repeat within the batch are settled. One of them stands for all
     under the common key; the rest get keys of their own, which spreads them.
@@ -90,18 +90,17 @@ def _half_windows(window: int):
                 apart = np.ones(len(hashes), dtype=bool)
                 apart[_by_order(hashes, owner, position)[0]] = False
                 hashes[apart] = W.mix(hashes[apart] + W.mix(owner[apart].view(np.uint64) + W.mix(position[apart].view(np.uint64))))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(W.signed(hashes)), pa.array(owner), pa.array(position.astype(np.int32)), pa.array(repeats)],
-                    names=["key", "id", "position", "repeats"])
+                yield pa.RecordBatch.from_arrays([pa.array(W.signed(hashes)), pa.array(owner), pa.array(position * 2 + repeats)], names=["key", "id", "place"])
 
     return rows
 
 
 def _full_windows(window: int):
-    """(key, id, start, stop, repeats): windows around repeated anchors, as ranges of first words.
+    """(key, id, range): windows around repeated anchors. ``range`` has the first word in its upper 32 bits.
 
     Windows that start earlier within the batch are settled and travel as ranges
-    under keys of their own; the others have one row each, keyed by their hash.
+    under keys of their own, with the number of windows in the lower bits; the
+    others have one row each, keyed by their hash, and 0 there.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,23 +120,21 @@ def _full_windows(window: int):
                 position = at - words.bounds[owner]
                 owner = ids[texts.first_row + owner]
                 first, later = _by_order(hashes, owner, position)
-                open_rows = [hashes[first], owner[first], position[first], position[first] + 1]
+                open_rows = [hashes[first], owner[first], position[first], np.zeros(len(first), dtype=np.int64)]
                 late, late_owner = position[later], owner[later]
                 heads = np.flatnonzero((np.diff(late, prepend=-2) != 1) | (np.diff(late_owner, prepend=0) != 0))
                 tails = np.append(heads[1:], len(late))[: len(heads)] - 1
                 keys = W.mix(late_owner[heads].view(np.uint64) + W.mix(late[heads].view(np.uint64)))
-                settled = [keys, late_owner[heads], late[heads], late[tails] + 1]
-                key, owner, start, stop = (np.concatenate(pair) for pair in zip(open_rows, settled, strict=True))
+                settled = [keys, late_owner[heads], late[heads], late[tails] + 1 - late[heads]]
+                key, owner, start, length = (np.concatenate(pair) for pair in zip(open_rows, settled, strict=True))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(W.signed(key)), pa.array(owner), pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32)),
-                     pa.array(np.arange(len(key)) >= len(open_rows[0]))],
-                    names=["key", "id", "start", "stop", "repeats"])
+                    [pa.array(W.signed(key)), pa.array(owner), pa.array(start << 32 | length)], names=["key", "id", "range"])
 
     return rows
 
 
 def _cut(window: int):
-    """(doc_id, n_words, n_removed, text): texts without the words of repeated windows."""
+    """(doc_id, n_words, n_removed, text, carried columns): texts without the words of repeated windows."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,9 +152,10 @@ def _cut(window: int):
                         continue
                     low, high = words.bounds[i], words.bounds[i + 1]
                     change = np.zeros(high - low + 1, dtype=np.int64)
-                    start, stop = (ranges.values.field(k).to_numpy() for k in (0, 1))
+                    packed = ranges.values.to_numpy()
+                    start = packed >> 32
                     np.add.at(change, start, 1)
-                    np.add.at(change, stop + window - 1, -1)
+                    np.add.at(change, start + np.maximum(packed & 0xFFFFFFFF, 1) + window - 1, -1)
                     covered = np.cumsum(change[:-1]) > 0
                     removed[i] = covered.sum()
                     edges = np.flatnonzero(np.diff(covered, prepend=False, append=False))
@@ -167,37 +165,42 @@ def _cut(window: int):
                         pieces.append(raw[at:a])
                         at = b
                     kept.append(b"".join([*pieces, raw[at:end]]))
+                doc_id, _, _, *carried = (column.slice(texts.first_row, len(texts)) for column in batch.columns)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(texts.first_row, len(texts)), pa.array(words.counts().astype(np.int64)),
-                     pa.array(removed), pa.array(kept, pa.binary()).cast(pa.string())],
-                    names=["doc_id", "n_words", "n_removed", "text"])
+                    [doc_id, pa.array(words.counts().astype(np.int64)), pa.array(removed), pa.array(kept, pa.binary()).cast(pa.string()), *carried],
+                    names=["doc_id", "n_words", "n_removed", "text", *batch.schema.names[3:]])
 
     return rows
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, carry: Sequence[str] = ()) -> DataFrame:
     """Cut passages that start earlier in the corpus out of each text.
 
     Takes ``doc_id`` (integer) and ``text``; returns one row per row with
     ``doc_id``, ``n_words``, ``n_removed`` and ``text``, where removed words are
     gone with the white space behind them and the rest is unchanged (a null text
-    becomes empty). ``window`` is an even number of words.
+    becomes empty). ``window`` is an even number of words. The columns that
+    ``carry`` names follow unchanged.
     """
     if window < 4 or window % 2:
         raise ValueError("window must be an even number of at least 4 words")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    carried = [f"carried_{i}" for i in range(len(carry))]
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
+                        *(F.col(c).alias(name) for c, name in zip(carry, carried, strict=True)))
     same_key = Window.partitionBy("key")
 
-    anchors = texts.mapInArrow(_half_windows(window), "key long, id long, position int, repeats boolean")
+    anchors = texts.select("doc_id", "text").mapInArrow(_half_windows(window), "key long, id long, place long")
     alive = (anchors.withColumn("copies", F.count("*").over(same_key))
-             .filter("repeats or copies > 1")
-             .groupBy(F.col("id").alias("doc_id")).agg(F.collect_set("position").alias("positions")))
+             .filter("place % 2 = 1 or copies > 1")
+             .groupBy(F.col("id").alias("doc_id")).agg(F.collect_set(F.shiftright("place", 1).cast("int")).alias("positions")))
 
     candidates = (texts.join(alive, "doc_id", "left").select("doc_id", "text", "positions")
-                  .mapInArrow(_full_windows(window), "key long, id long, start int, stop int, repeats boolean"))
+                  .mapInArrow(_full_windows(window), "key long, id long, range long"))
     spans = (candidates.withColumn("first_id", F.min("id").over(same_key))
-             .filter("repeats or id > first_id")
-             .groupBy(F.col("id").alias("doc_id")).agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
+             .filter((F.col("range").bitwiseAND(0xFFFFFFFF) > 0) | (F.col("id") > F.col("first_id")))
+             .groupBy(F.col("id").alias("doc_id")).agg(F.collect_list("range").alias("spans")))
 
-    return (texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
-            .mapInArrow(_cut(window), "doc_id long, n_words long, n_removed long, text string"))
+    types = "".join(f", {name} {docs.schema[c].dataType.simpleString()}" for c, name in zip(carry, carried, strict=True))
+    return (texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans", *carried)
+            .mapInArrow(_cut(window), "doc_id long, n_words long, n_removed long, text string" + types)
+            .toDF("doc_id", "n_words", "n_removed", "text", *carry))

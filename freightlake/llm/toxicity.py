@@ -1,9 +1,9 @@
 """Toxicity scores from character n-grams.
 
-A text is the set of its runs of 4 and 5 bytes, with A-Z lower-cased, each
+A text is the set of its runs of 5 and 8 bytes, with A-Z lower-cased, each
 hashed into one of 2^20 features. A feature's value is the log ratio of its
 naive Bayes frequencies in toxic and in other texts. Logistic regression over
-these values gives the score. It keeps only features that tell the classes
+these values, in which both classes weigh the same, gives the score. It keeps only features that tell the classes
 apart, which also makes scoring cheap: most runs of a text weigh nothing.
 """
 
@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 
 from freightlake.llm import words as W
 
-RUNS = (4, 5)
+RUNS = (5, 8)
 FEATURE_BITS = 20
 #: Labelled texts that the classifier is fitted on, on average.
 TRAIN_ROWS = 8000
 #: Fewest texts that a feature occurs in, and its least log ratio either way.
-LEAST_TEXTS, LEAST_RATIO = 8, 1.5
+LEAST_TEXTS, LEAST_RATIO = 5, 1.5
 #: Steps and strength of regularisation of the regression.
-STEPS, PENALTY = 300, 1e-3
+STEPS, PENALTY = 300, 3e-3
 
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[ord("A"): ord("Z") + 1] += 32
@@ -39,10 +39,10 @@ def _features(texts: W.Texts, weights: np.ndarray | None = None) -> tuple[np.nda
         n = len(data) - size + 1
         if n < 1:
             continue
-        packed = np.full(n, size, dtype=np.uint64)
+        packed = np.zeros(n, dtype=np.uint64)
         for k in range(size):
             packed = packed << np.uint64(8) | data[k: k + n]
-        feature = (packed * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - FEATURE_BITS)
+        feature = ((packed + np.uint64(size)) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - FEATURE_BITS)
         keep = owner[:n] == owner[size - 1:]
         if weights is not None:
             keep &= weights[feature] != 0
@@ -74,16 +74,17 @@ def fit(toxic: np.ndarray, text: np.ndarray, feature: np.ndarray) -> tuple[float
     text, column = text[inside], place[feature[inside]]
     value = ratio[used][column]
 
-    weights, bias = np.zeros(len(used)), float(np.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 1)))
+    share = np.where(toxic == 1, 0.5 / max(toxic.sum(), 1), 0.5 / max((1 - toxic).sum(), 1))
+    weights, bias = np.zeros(len(used)), 0.0
     squares, bias_square = np.full(len(used), 1e-8), 1e-8
     for _ in range(STEPS):  # steps scaled by past gradients
         linear = bias + np.bincount(text, weights[column] * value, minlength=len(toxic))
-        error = 1 / (1 + np.exp(-np.clip(linear, -30, 30))) - toxic
-        slope = np.bincount(column, error[text] * value, minlength=len(used)) / len(toxic) + PENALTY * weights
+        error = (1 / (1 + np.exp(-np.clip(linear, -30, 30))) - toxic) * share
+        slope = np.bincount(column, error[text] * value, minlength=len(used)) + PENALTY * weights
         squares += slope ** 2
-        bias_square += error.mean() ** 2
+        bias_square += error.sum() ** 2
         weights -= 0.1 * slope / np.sqrt(squares)
-        bias -= 0.1 * error.mean() / np.sqrt(bias_square)
+        bias -= 0.1 * error.sum() / np.sqrt(bias_square)
     out = np.zeros(size, dtype=np.float32)
     out[used] = weights * ratio[used]
     return float(bias), out
