@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlake.llm import bpe, language, near_dedup, quality, sharding, substring_dedup, toxicity
+from freightlake.llm import bpe, decontamination, language, licenses, near_dedup, quality, sharding, substring_dedup, toxicity
 from freightlake.sources.tables import new_run_folder, source_table
 
 SHARDS = 24
@@ -74,3 +74,13 @@ def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     cut = substring_dedup.remove_repeats(source_table(spark, folder, "documents"))
     words = F.btrim(F.regexp_replace("text", "[\\x20\\x09-\\x0D]+", " "), F.lit(" "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def benchmark_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that each document holds, edited copies included."""
+    return decontamination.find_copies(source_table(spark, folder, "documents"), source_table(spark, folder, "benchmark"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The license notices in each document."""
+    return licenses.find_notices(source_table(spark, folder, "documents"))
