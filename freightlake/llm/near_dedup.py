@@ -38,7 +38,7 @@ SIMILARITY = 75
 #: Hashes in a sketch, and how many of them two linked documents share at least.
 SKETCH, COMMON = 32, 11
 #: The same for the estimate of a pair's similarity (missed with a probability below 3e-7).
-LONG_SKETCH, LONG_COMMON = 128, 70
+LONG_SKETCH, LONG_COMMON = 256, 156
 #: Tasks among which the comparisons with one document are spread.
 SPREAD = 64
 
