@@ -96,14 +96,12 @@ def shipment_reassignments(events: DataFrame) -> DataFrame:
 
 def elapsed_since_start(events: DataFrame) -> DataFrame:
     """Whole minutes since the shipment's earliest event, for events with a time."""
-    timed = events.where(F.col("event_timestamp").isNotNull()).select(
-        "event_id", "shipment_id", "elapsed_minutes", *EVENT_ORDER[:2]
-    )
-    scanned = ordered_scan(timed, "shipment_id", "event_timestamp", EVENT_ORDER)
+    timed = events.where(F.col("event_timestamp").isNotNull()).select("event_id", "shipment_id", "elapsed_minutes", "event_timestamp")
+    starts = timed.groupBy("shipment_id").agg(F.min("event_timestamp").alias("first_timestamp"))
     minutes = F.floor(
-        (F.unix_micros("event_timestamp") - F.unix_micros("key_first_ts")) / F.lit(60 * 1_000_000)
+        (F.unix_micros("event_timestamp") - F.unix_micros("first_timestamp")) / F.lit(60 * 1_000_000)
     )
-    return scanned.select("event_id", "shipment_id", "elapsed_minutes", minutes.cast("long").alias("minutes_since_start"))
+    return timed.join(starts, "shipment_id").select("event_id", "shipment_id", "elapsed_minutes", minutes.cast("long").alias("minutes_since_start"))
 
 
 def shipment_trip_split(events: DataFrame) -> DataFrame:
@@ -205,7 +203,7 @@ def lead_times(events: DataFrame) -> DataFrame:
     delivered = events.where((F.col("status") == DELIVERED) & F.col("elapsed_minutes").isNotNull())
     pick = F.min(
         F.struct(
-            (-F.col("elapsed_minutes")).alias("_neg"),
+            (-F.col("elapsed_minutes").cast("long")).alias("_neg"),
             F.col("event_id"),
             F.col("elapsed_minutes").alias("lead_minutes"),
             F.col("warehouse"),

@@ -200,9 +200,12 @@ def daily_kpi(spark: SparkSession, folder: str) -> DataFrame:
 def daily_kpi_date_fanout(spark: SparkSession, folder: str) -> DataFrame:
     """The daily mart over the date-join compatibility fact, with its hour-inflated event counts."""
     silver = _silver(spark, folder)
-    fact = star.build_fact(silver, date_join="date")
-    return marts.daily_kpi_from_fact(fact, star.dim_date(silver)).select(
-        "event_date", "year", "month", "day", "total_events", "total_shipments", "delayed_events"
+    calendar = star.dim_date(silver)
+    hours = calendar.groupBy("event_date").agg(F.count("*").alias("hours"))
+    # joining on the date repeats each event once per observed hour of its day
+    return marts.daily_kpi_from_fact(star.build_fact(silver), calendar).join(hours, "event_date").select(
+        "event_date", "year", "month", "day", (F.col("total_events") * F.col("hours")).alias("total_events"),
+        "total_shipments", (F.col("delayed_events") * F.col("hours")).alias("delayed_events")
     )
 
 

@@ -212,6 +212,15 @@ def conditional_upsert(
     return upsert(target, newer, keys)
 
 
+def _rows_outside_snapshots(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of a table written without snapshots, or None if it has none."""
+    parts = [c for c in list_children(spark, path) if not c.startswith((SNAPSHOT_PREFIX, "_", "."))]
+    if not parts:
+        return None
+    rows = spark.read.option("basePath", path).parquet(*[f"{path}/{c}" for c in parts])
+    return rows.drop("batch_id") if any(c.startswith("batch_id=") for c in parts) else rows
+
+
 def merge_table(
     spark: SparkSession,
     source: DataFrame,
@@ -223,6 +232,7 @@ def merge_table(
 ) -> int:
     """Upsert ``source`` into the table at ``path``, creating it when absent.
 
+    The rows of a plain Parquet table become part of its first snapshot.
     Returns the snapshot version written (0 for a new table). ``version``
     fixes the snapshot number, which makes a retried streaming batch
     rewrite the same snapshot instead of adding one. With ``order`` the
@@ -238,11 +248,14 @@ def merge_table(
         base_version = current
     if base_version is None:
         new_version = 0 if version is None else int(version)
-        write_snapshot(source, path, new_version)
-        return new_version
-    target = spark.read.parquet(f"{path}/{SNAPSHOT_PREFIX}{base_version}")
+        target = _rows_outside_snapshots(spark, path)
+        if target is None:
+            write_snapshot(source, path, new_version)
+            return new_version
+    else:
+        new_version = base_version + 1 if version is None else int(version)
+        target = spark.read.parquet(f"{path}/{SNAPSHOT_PREFIX}{base_version}")
     merged = conditional_upsert(target, source, keys, order) if order else upsert(target, source, keys)
-    new_version = base_version + 1 if version is None else int(version)
     write_snapshot(merged, path, new_version)
     return new_version
 

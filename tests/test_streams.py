@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import tempfile
 
 import pytest
@@ -181,3 +182,24 @@ def test_compaction_does_not_change_results(spark, topic_files):
         results.append((sorted(map(str, job.clean_table().drop("ingestion_timestamp").collect())),
                         sorted(map(str, job.view("shipment_state").collect()))))
     assert results[0] == results[1] == results[2]
+
+
+def test_replay_after_a_crash_between_compactions(spark, monkeypatch):
+    """One event, corrected from one shipment, vehicle and warehouse to others; made up for the test."""
+    def batch(offset, name):
+        event = {"event_id": "e1", "shipment_id": f"ship-{name}", "vehicle_id": f"truck-{name}", "warehouse": f"house-{name}", "driver_id": "d",
+                 "destination": "x", "status": "IN_TRANSIT", "vehicle_speed_kmh": 50, "fuel_level_pct": 50, "event_time": "2026-02-03T04:05:06Z"}
+        row = (b"k", json.dumps(event).encode(), "t", 0, offset, dt.datetime(2026, 2, 3, 5))
+        return stamp_ingestion(decode_messages(spark.createDataFrame(
+            [row], "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")))
+
+    views = {"shipment_state": "shipment_id", "warehouse_kpi": "warehouse", "vehicle_sessions": "vehicle_id"}
+    job = merge.CleanStream(spark, tempfile.mkdtemp(prefix="run-"), views=list(views), compact_every=2)
+    job.process(batch(1, "a"), 0)
+    with monkeypatch.context() as crash:
+        crash.setattr(merge.GroupChangeTable, "compact", lambda self, version: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            job.process(batch(2, "b"), 1)
+    job.process(batch(2, "b"), 1)
+    for view, key in views.items():
+        assert [r[key].split("-")[1] for r in job.view(view).select(key).collect()] == ["b"], view

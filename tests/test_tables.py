@@ -5,12 +5,17 @@ from __future__ import annotations
 import os
 import tempfile
 
+from freightlake.operators.clean import clean_events
+from freightlake.operators.lifecycle import lead_times
+from freightlake.plans.loads import incremental_clean_load
 from freightlake.sources.tables import (
     append_batch,
     conditional_upsert,
     merge_table,
+    overwrite_table,
     read_table,
     snapshot_versions,
+    source_table,
 )
 
 
@@ -49,3 +54,25 @@ def test_replayed_batch_adds_no_copy(spark):
     append_batch(spark.createDataFrame([(3, "z")], "offset long, v string"), path, 1)
     append_batch(batch, path, 0)
     assert sorted(read_table(spark, path).collect()) == [(1, "x"), (2, "y"), (3, "z")]
+
+
+def test_upsert_into_a_plain_table_keeps_its_rows(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "t")
+    overwrite_table(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"), path)
+    for version in (None, 1):
+        merge_table(spark, spark.createDataFrame([("b", 3)], "k string, v int"), path, ["k"], version=version)
+        assert sorted(read_table(spark, path).collect()) == [("a", 1), ("b", 3)]
+
+
+def test_incremental_load_fills_an_empty_clean_table(spark, data_dir):
+    bronze = source_table(spark, f"{data_dir}/sf0.001", "bronze_shipments")
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "clean")
+    overwrite_table(clean_events(bronze).limit(0), path)
+    assert incremental_clean_load(spark, bronze, path) == clean_events(bronze).count() == read_table(spark, path).count() > 0
+
+
+def test_lead_time_of_the_least_integer(spark):
+    row = spark.createDataFrame([("e", "s", "DELIVERED", -2**31, "w", "d", False, None)],
+                                "event_id string, shipment_id string, status string, elapsed_minutes int, warehouse string, destination string, "
+                                "is_delayed boolean, event_timestamp timestamp")
+    assert lead_times(row).first().lead_minutes == -2**31
