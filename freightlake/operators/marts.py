@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightlake.functions import columns as C
-from freightlake.operators.star import lookup
 from freightlake.schema import DELIVERED
 
 
@@ -106,14 +105,14 @@ def daily_kpi(events: DataFrame) -> DataFrame:
     )
 
 
-def daily_kpi_from_fact(fact: DataFrame, dim_date: DataFrame, dim_rows: int | None = None) -> DataFrame:
+def daily_kpi_from_fact(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """The daily mart from the stored fact and calendar (inner join on ``date_sk``).
 
     Over a fact built with ``date_join="date"`` event counts are inflated by
     the number of observed hours of each day; distinct shipment counts are
     unaffected.
     """
-    joined = lookup(fact, dim_date, "date_sk", how="inner", dim_rows=dim_rows)
+    joined = fact.join(dim_date, "date_sk")
     return joined.groupBy("event_date", "year", "month", "day").agg(
         F.count(F.lit(1)).alias("total_events"),
         F.count_distinct("shipment_id").alias("total_shipments"),
@@ -121,17 +120,15 @@ def daily_kpi_from_fact(fact: DataFrame, dim_date: DataFrame, dim_rows: int | No
     )
 
 
-def marts_from_star(fact: DataFrame, dims: dict[str, DataFrame],
-                    dim_rows: dict[str, int] | None = None) -> dict[str, DataFrame]:
+def marts_from_star(fact: DataFrame, dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The five marts from stored star tables: fact joined to each needed dimension (inner)."""
-    counts = dim_rows or {}
 
     def joined(*names: str) -> DataFrame:
         df = fact
         for name in names:
             sk = {"dim_driver": "driver_sk", "dim_vehicle": "vehicle_sk", "dim_warehouse": "warehouse_sk",
                   "dim_status": "status_sk", "dim_date": "date_sk"}[name]
-            df = lookup(df, dims[name], sk, how="inner", dim_rows=counts.get(name))
+            df = df.join(dims[name], sk)
         return df
 
     return {
@@ -139,7 +136,7 @@ def marts_from_star(fact: DataFrame, dims: dict[str, DataFrame],
         "driver_kpi": driver_kpi(joined("dim_driver", "dim_status")),
         "vehicle_kpi": vehicle_kpi(joined("dim_vehicle")),
         "status_kpi": status_kpi(joined("dim_status")),
-        "daily_kpi": daily_kpi_from_fact(fact, dims["dim_date"], counts.get("dim_date")).select(
+        "daily_kpi": daily_kpi_from_fact(fact, dims["dim_date"]).select(
             "event_date", "year", "month", "day", "total_events", "total_shipments", "delayed_events"
         ),
     }

@@ -2,121 +2,76 @@
 
 Spark's exact ``percentile`` keeps a counter per distinct value of a group
 in one aggregation buffer, which grows without bound for continuous values
-in a large group. :func:`exact_quantiles` computes the same result
-(linear interpolation between the closest ranks, position q * (n - 1))
-in two passes that stay bounded:
-
-1. per group, the row count and a quantile sketch (``percentile_approx``)
-   give a bracket [lo, hi] around every target rank; the sketch's rank
-   error is at most n / accuracy, so the bracket is widened by three times
-   that on each side;
-2. per group and target, rows below ``lo`` are counted and the rows inside
-   the bracket are counted per distinct value. A bracket holds about
-   6 n / accuracy rows, so the distinct values in it are few; a running
-   count over them locates the exact order statistics.
-
-Groups with fewer than ``accuracy`` rows, where the sketch's margin is under
-one row, use Spark's exact ``percentile`` directly: its buffer is then
-bounded by ``accuracy`` values.
+in a large group. :func:`exact_quantiles` gives the same result (linear
+interpolation between the closest ranks, position q * (n - 1)):
+
+1. values are counted per (group, value), and those counts per whole number
+   below the value;
+2. running counts over a group's whole numbers tell which of them holds each
+   wanted rank;
+3. only the values there are put in order to find the exact one.
+
+No task orders more than a group's whole numbers or the distinct values
+between two of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 10_000
-# Target tables (one row per group and quantile) up to this size are broadcast
-# to the rows, so a large group is never shuffled into a single task.
-BROADCAST_TARGET_ROWS = 1_000_000
-
-
-def _attach(rows: DataFrame, small: DataFrame, on: list[str], how: str) -> DataFrame:
-    side = F.broadcast(small) if small.count() <= BROADCAST_TARGET_ROWS else small
-    return rows.join(side, on=on, how=how)
-
 
 def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, quantiles: Sequence[float],
-                    accuracy: int = DEFAULT_ACCURACY, names: Sequence[str] | None = None) -> DataFrame:
-    """Per group: ``n`` and the exact interpolated quantiles of ``value`` (NULLs ignored).
+                    names: Sequence[str] | None = None) -> DataFrame:
+    """Per group: ``n`` and the exact interpolated quantiles of ``value``.
 
+    Values must be finite; NULLs are ignored, as are groups with a NULL key.
     Output columns: the group columns, ``n`` and one double column per
     quantile, named by ``names`` (default ``q<index>``).
     """
     groups = list(groups)
     names = list(names or [f"q{i}" for i in range(len(quantiles))])
-    margin = 3.0 / accuracy
-    values = df.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-
-    lows = [max(0.0, q - margin) for q in quantiles]
-    highs = [min(1.0, q + margin) for q in quantiles]
-    sketch = values.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("_v", F.array(*[F.lit(x) for x in lows]), accuracy).alias("_lo"),
-        F.percentile_approx("_v", F.array(*[F.lit(x) for x in highs]), accuracy).alias("_hi"),
+    counted = (
+        df.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+        .groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
+        .withColumn("_whole", F.floor("_v"))
     )
-    targets = sketch.select(
-        *groups,
-        "n",
-        F.explode(
-            F.array(*[
-                F.struct(
-                    F.lit(i).alias("qi"),
-                    F.lit(float(q)).alias("q"),
-                    F.col("_lo")[i].alias("lo"),
-                    F.col("_hi")[i].alias("hi"),
-                )
-                for i, q in enumerate(quantiles)
-            ])
-        ).alias("t"),
-    ).select(*groups, "n", "t.*")
-    targets = targets.withColumns(
-        {
-            "_pos": F.col("q") * (F.col("n") - 1),
-            "r_lo": F.floor(F.col("q") * (F.col("n") - 1)).cast("long"),
-            "r_hi": F.ceil(F.col("q") * (F.col("n") - 1)).cast("long"),
-        }
+    group = Window.partitionBy(*groups)
+    wholes = counted.groupBy(*groups, "_whole").agg(F.sum("_c").alias("_c")).select(
+        *groups, "_whole", F.sum("_c").over(group).alias("n"), _first_rank(group.orderBy("_whole")).alias("_first"), "_c"
     )
+    positions = [F.lit(float(q)) * (F.col("n") - 1) for q in quantiles]
+    wanted = F.lit(False)
+    for position in positions:
+        wanted |= _holds(F.floor(position)) | _holds(F.ceil(position))
+    wholes = wholes.where(wanted).select(*groups, "_whole", "n", F.col("_first").alias("_before"))
 
-    small = sketch.where(F.col("n") < accuracy).select(*groups, "n")
-    exact_small = (
-        _attach(values, small.select(*groups), groups, "left_semi")
-        .groupBy(*groups)
-        .agg(F.percentile("_v", F.array(*[F.lit(float(q)) for q in quantiles])).alias("_p"))
-        .select(*groups, *[F.col("_p")[i].cast("double").alias(name) for i, name in enumerate(names)])
-    )
-    targets = targets.where(F.col("n") >= accuracy)
-
-    # rows of each large group meet its few targets (one row per group and quantile)
-    placed = _attach(values, targets.select(*groups, "qi", "lo", "hi"), groups, "inner")
-    below = placed.where(F.col("_v") < F.col("lo")).groupBy(*groups, "qi").agg(F.count(F.lit(1)).alias("below"))
-    inside = (
-        placed.where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
-        .groupBy(*groups, "qi", "_v")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
-    order = Window.partitionBy(*groups, "qi").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (
-        inside.withColumn("_through", F.sum("c").over(order))
-        .join(targets, on=[*groups, "qi"], how="inner")
-        .join(below, on=[*groups, "qi"], how="left")
-        .withColumn("_first", F.coalesce(F.col("below"), F.lit(0)) + F.col("_through") - F.col("c"))
-        .withColumn("_last", F.col("_first") + F.col("c") - 1)
-    )
-    at = ranked.groupBy(*groups, "qi").agg(
-        F.first("_pos").alias("_pos"),
-        F.first("r_lo").alias("r_lo"),
-        F.min(F.when((F.col("_first") <= F.col("r_lo")) & (F.col("r_lo") <= F.col("_last")), F.col("_v"))).alias("v_lo"),
-        F.min(F.when((F.col("_first") <= F.col("r_hi")) & (F.col("r_hi") <= F.col("_last")), F.col("_v"))).alias("v_hi"),
+    within = Window.partitionBy(*groups, "_whole").orderBy("_v")
+    ranked = counted.join(wholes, on=[*groups, "_whole"]).select(
+        *groups, "n", "_v", "_c", (F.col("_before") + _first_rank(within)).alias("_first")
     )
-    interpolated = at.select(
-        *groups, "qi",
-        (F.col("v_lo") + (F.col("_pos") - F.col("r_lo")) * (F.col("v_hi") - F.col("v_lo"))).alias("_qv"),
-    )
-    pivoted = interpolated.groupBy(*groups).agg(
-        *[F.max(F.when(F.col("qi") == i, F.col("_qv"))).alias(name) for i, name in enumerate(names)]
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when(_holds(rank), F.col("_v")))
+
+    found = ranked.groupBy(*groups, "n").agg(
+        *[at(F.floor(p)).alias(f"_low{i}") for i, p in enumerate(positions)],
+        *[at(F.ceil(p)).alias(f"_high{i}") for i, p in enumerate(positions)],
     )
-    large = sketch.where(F.col("n") >= accuracy).select(*groups, "n").join(pivoted, on=groups, how="inner")
-    return large.unionByName(small.join(exact_small, on=groups, how="inner"))
+    return found.select(*groups, "n", *[
+        (F.col(f"_low{i}") + (p - F.floor(p)) * (F.col(f"_high{i}") - F.col(f"_low{i}"))).alias(name)
+        for i, (p, name) in enumerate(zip(positions, names, strict=True))
+    ])
+
+
+def _first_rank(order) -> Column:
+    """Number of values before the row's own, from the counts ``_c`` in this order."""
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum("_c").over(before), F.lit(0))
+
+
+def _holds(rank: Column) -> Column:
+    """Whether a row's ``_c`` values include the one with this rank (from 0)."""
+    return (F.col("_first") <= rank) & (rank < F.col("_first") + F.col("_c"))

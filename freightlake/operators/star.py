@@ -4,15 +4,14 @@ Surrogate keys are deterministic functions of the natural key (a 64-bit
 hash; ``yyyyMMddHH`` for the calendar), so the fact can carry its keys
 without joining any dimension and every rebuild assigns the same keys.
 When the fact must be resolved against dimensions that were already
-written, :func:`build_fact` joins them instead, broadcasting a dimension
-only when its row count is known to be small.
+written, :func:`build_fact` joins them instead; Spark broadcasts those it
+measures to be small.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +19,6 @@ from freightlake.functions import columns as C
 from freightlake.operators.clean import require
 from freightlake.schema import FACT_COLUMNS
 
-# Dimensions with at most this many rows are broadcast to the join.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def _distinct_members(silver: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Distinct non-NULL members; a NULL key gets no row (there is no unknown member)."""
@@ -99,23 +95,6 @@ def duplicate_keys(dim: DataFrame, sk: str) -> DataFrame:
     return dim.groupBy(sk).count().where(F.col("count") > 1)
 
 
-def lookup(df: DataFrame, dim: DataFrame, on: Sequence[str] | str, how: str = "left",
-           dim_rows: int | None = None, broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a dimension; broadcast it only when its row count is at most ``broadcast_limit``.
-
-    ``dim_rows`` is the dimension's known row count (for example the count
-    reported when it was written); without it the dimension is counted.
-    Larger dimensions take a shuffle join, where adaptive execution splits
-    skewed partitions.
-    """
-    if dim_rows is None:
-        # counted once and reused by the join instead of being evaluated twice
-        dim = dim.persist(StorageLevel.MEMORY_AND_DISK)
-        dim_rows = dim.count()
-    side = F.broadcast(dim) if dim_rows <= broadcast_limit else dim
-    return df.join(side, on=on, how=how)
-
-
 def _member_key(natural: str) -> F.Column:
     """Surrogate key of a natural value, NULL when the value is NULL."""
     return F.when(F.col(natural).isNotNull(), C.surrogate_key(natural))
@@ -137,7 +116,7 @@ def fact_with_keys(silver: DataFrame) -> DataFrame:
 
 
 def build_fact(silver: DataFrame, dims: dict[str, DataFrame] | None = None,
-               dim_rows: dict[str, int] | None = None, date_join: str = "hour") -> DataFrame:
+               date_join: str = "hour") -> DataFrame:
     """The event fact.
 
     Without ``dims`` the keys are computed directly (one narrow projection).
@@ -152,7 +131,6 @@ def build_fact(silver: DataFrame, dims: dict[str, DataFrame] | None = None,
         raise ValueError("date_join must be 'hour' or 'date'")
     if dims is None and date_join == "hour":
         return fact_with_keys(silver)
-    counts = dim_rows or {}
     ts = F.col("event_timestamp")
     events = silver.withColumn("_date", C.utc_date(ts)).withColumn("_date_sk", date_key(ts))
     if dims is None:
@@ -169,16 +147,15 @@ def build_fact(silver: DataFrame, dims: dict[str, DataFrame] | None = None,
     else:
         for name, key in [("dim_driver", "driver_id"), ("dim_vehicle", "vehicle_id"),
                           ("dim_warehouse", "warehouse"), ("dim_destination", "destination")]:
-            events = lookup(events, dims[name], key, dim_rows=counts.get(name))
-        events = lookup(events, dims["dim_status"], ["status", "delivery_progress"],
-                        dim_rows=counts.get("dim_status"))
+            events = events.join(dims[name], key, "left")
+        events = events.join(dims["dim_status"], ["status", "delivery_progress"], "left")
         calendar = dims["dim_date"]
     if date_join == "hour":
         cal = calendar.select(F.col("date_sk").alias("_cal_sk"), F.col("date_sk").alias("date_sk"))
-        joined = lookup(events, cal, events["_date_sk"] == cal["_cal_sk"], dim_rows=counts.get("dim_date"))
+        joined = events.join(cal, events["_date_sk"] == cal["_cal_sk"], "left")
     else:
         cal = calendar.select(F.col("event_date").alias("_cal_date"), "date_sk")
-        joined = lookup(events, cal, events["_date"] == cal["_cal_date"], dim_rows=counts.get("dim_date"))
+        joined = events.join(cal, events["_date"] == cal["_cal_date"], "left")
     return joined.select(*FACT_COLUMNS)
 
 

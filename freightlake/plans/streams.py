@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from freightlake.operators.messages import offset_ranges
-from freightlake.sources.tables import merge_table, new_run_folder, read_table, source_table
+from freightlake.sources.tables import new_run_folder, read_table, source_table
 from freightlake.sources.topic import read_message_stream
 from freightlake.streaming import ingest, merge
 
@@ -44,32 +44,30 @@ def stream_offset_ranges(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_folder(spark, "offset-ranges")
     ranges = offset_ranges(topic_stream(spark, folder))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        merge_table(batch.sparkSession, batch, f"{run}/ranges", ["topic", "partition"], version=int(batch_id))
-
     (
         ranges.writeStream.outputMode("update")
-        .foreachBatch(write)
+        .foreachBatch(merge.append_changes(f"{run}/ranges"))
         .option("checkpointLocation", f"{run}/checkpoints/ranges")
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
-    return read_table(spark, f"{run}/ranges")
+    schema = "topic string, partition int, min_offset long, max_offset long, records long, null_values long"
+    return merge.newest_rows(spark, f"{run}/ranges", schema, ["topic", "partition"])
 
 
 def stream_event_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """One row per event id seen on the topic, with the kept record and the copy count."""
     run = new_run_folder(spark, "event-dedup")
     merge.start_event_dedup(topic_stream(spark, folder), f"{run}/events", f"{run}/checkpoints/dedup").awaitTermination()
-    return read_table(spark, f"{run}/events")
+    return merge.deduplicated_events(spark, f"{run}/events")
 
 
 def stream_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Valid events and distinct shipments per event-time hour, late events included."""
     run = new_run_folder(spark, "hourly-counts")
     merge.start_hourly_counts(topic_stream(spark, folder), f"{run}/pairs", f"{run}/checkpoints/hourly").awaitTermination()
-    return merge.hourly_counts(read_table(spark, f"{run}/pairs"))
+    return merge.hourly_counts(spark, f"{run}/pairs")
 
 
 def stream_windowed_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -241,6 +241,8 @@ def merge_table(
     keys = list(keys)
     if format == "delta":
         return _merge_delta(spark, source, path, keys, order, version)
+    if format != "parquet":
+        raise ValueError(f"tables of format {format!r} cannot be merged; use 'parquet' or 'delta'")
     current = latest_snapshot(spark, path)
     if version is not None and current is not None and current >= version:
         base_version = max((v for v in snapshot_versions(spark, path) if v < version), default=None)

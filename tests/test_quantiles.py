@@ -17,19 +17,18 @@ def _brute(values, q):
     return v[lo] + (pos - lo) * (v[hi] - v[lo])
 
 
-@pytest.mark.parametrize("accuracy", [50, 10_000])
-def test_exact_quantiles_match_brute_force(spark, accuracy):
+def test_exact_quantiles_match_brute_force(spark):
     rnd = random.Random(7)
     rows = []
     for g in ["a", "b", "c"]:
         size = {"a": 1, "b": 2, "c": 5000}[g]
         for _ in range(size):
-            # continuous values with heavy ties, so brackets hold repeated values
+            # continuous values with heavy ties, so whole numbers hold repeated values
             rows.append((g, rnd.choice([1.5, 2.0, 2.0, 7.25]) if rnd.random() < 0.3 else rnd.gauss(100, 40)))
     rows.append(("c", None))
     df = spark.createDataFrame(rows, "g string, v double")
     qs = [0.0, 0.5, 0.9, 0.99, 1.0]
-    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", qs, accuracy=accuracy).collect()}
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", qs).collect()}
     for g in ["a", "b", "c"]:
         values = [v for k, v in rows if k == g and v is not None]
         assert got[g]["n"] == len(values)

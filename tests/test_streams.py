@@ -78,7 +78,7 @@ def test_event_dedup_state_survives_restart(spark, topic_files, data_dir):
     merge.start_event_dedup(read_message_stream(spark, f"{drops}/*"), f"{run}/out", f"{run}/ck").awaitTermination()
     records.where("partition >= 4").write.parquet(f"{drops}/b")
     merge.start_event_dedup(read_message_stream(spark, f"{drops}/*"), f"{run}/out", f"{run}/ck").awaitTermination()
-    got = {r["event_id"]: r["copies"] for r in read_table(spark, f"{run}/out").collect()}
+    got = {r["event_id"]: r["copies"] for r in merge.deduplicated_events(spark, f"{run}/out").collect()}
     decoded = decode_messages(records).where(F.col("event_id").isNotNull())
     exact = {r["event_id"]: r["count"] for r in decoded.groupBy("event_id").count().collect()}
     assert got == exact
@@ -88,7 +88,7 @@ def test_hourly_counts_match_batch(spark, topic_files):
     path, records = topic_files
     run = tempfile.mkdtemp(prefix="run-")
     merge.start_hourly_counts(_stream(spark, path), f"{run}/pairs", f"{run}/ck").awaitTermination()
-    got = sorted(merge.hourly_counts(read_table(spark, f"{run}/pairs")).collect())
+    got = sorted(merge.hourly_counts(spark, f"{run}/pairs").collect())
     from freightlake.functions import columns as C
     from freightlake.functions.columns import is_valid_event
 
@@ -111,6 +111,13 @@ def test_vehicle_sessions_gap_rule(spark):
     assert got == [(1, 1), (1, 1), (3, 2)]
 
 
+def test_vehicle_sessions_with_equal_times(spark):
+    t0 = dt.datetime(2026, 2, 2, tzinfo=dt.timezone.utc)
+    rows = [("V1", f"S{i}", t0 + dt.timedelta(minutes=m)) for i, m in enumerate([0, 0, 0, 45, 45, 120])]
+    events = spark.createDataFrame(rows, "vehicle_id string, shipment_id string, event_timestamp timestamp")
+    assert sorted(r["events"] for r in vehicle_sessions(events).collect()) == [1, 2, 3]
+
+
 def test_watermarked_windows_are_final_counts(spark, topic_files):
     from freightlake.functions import columns as C
     from freightlake.functions.columns import is_valid_event
