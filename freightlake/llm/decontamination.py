@@ -1,11 +1,12 @@
 """Benchmark items inside training documents, edited copies included.
 
-Every run of three words of an item is a seed. The corpus is read once to count
-the documents with each seed. Each item keeps the rarer half of its seeds, so
-common phrases start nothing, while an item that was copied everywhere still
-has seeds. In a second reading, the places that seeds point to are aligned with
-the item word by word (Smith-Waterman). Its score is the matches less the
-mismatches and gaps, as a share of the item's words.
+Places in a document are aligned with an item word by word (Smith-Waterman). The
+score is the matches less the mismatches and gaps, as a share of the item's
+words. An alignment that is worth two words or more has two matches side by side,
+so every pair of adjacent words of an item is a seed, and the places that seeds
+point to include each copy, however it was edited. Most of them share little
+else with the item; a bound on the score, which costs far less than an
+alignment, rules these out.
 
 Words are runs of bytes outside ASCII white space, with A-Z lower-cased.
 """
@@ -22,11 +23,17 @@ from pyspark.sql import functions as F
 from freightlake.llm import words as W
 from freightlake.llm.passages import Seeds, blocks
 
-SEED_WORDS = 3
+SEED_WORDS = 2
 #: Least score of a copy.
 LEAST_SCORE = 0.4
+#: Least score of a copy in words; less can't be told from chance.
+LEAST_WORDS = 3
 #: Alignments computed side by side.
 TOGETHER = 256
+#: Words of places whose scores are bounded at once, on average.
+BOUND_WORDS = 1 << 18
+
+_MARK_BITS = np.uint64(24)
 
 
 def align(items: list[np.ndarray], passages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -51,40 +58,52 @@ def align(items: list[np.ndarray], passages: list[np.ndarray]) -> tuple[np.ndarr
     return best, end
 
 
-def _count(seeds):
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = seeds.value
-        sieve = own.sieve()
-        for batch in batches:
-            for texts in W.chunks(batch.column(0)):
-                words = W.split(texts, fold_case=True)
-                at, hashes = own.occurrences(words, sieve)
-                pairs = np.unique(np.stack([hashes, words.texts()[at].astype(np.uint64)], axis=1), axis=0)
-                keys, counts = np.unique(pairs[:, 0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(W.signed(keys)), pa.array(counts)], names=["seed", "docs"])
-
-    return rows
-
-
-def _rarer_half(seeds: Seeds, docs: np.ndarray) -> np.ndarray:
-    """Marks the rarer half of each item's seeds."""
-    order = np.lexsort((seeds.place, docs, seeds.text))
-    text = seeds.text[order]
-    first = np.searchsorted(text, text)
-    size = np.searchsorted(text, text, side="right") - first
-    keep = np.zeros(len(order), dtype=bool)
-    keep[order] = np.arange(len(order)) - first < (size + 1) // 2
-    return keep
+class _Vocabulary:
+    """Which words each item has; a few words seem to be in items that don't have them."""
+
+    def __init__(self, items: list[np.ndarray]):
+        self.lengths = np.array([len(item) for item in items])
+        self.codes = W.mix(np.arange(1, len(items) + 1, dtype=np.uint64))
+        self.marks = np.zeros(1 << int(_MARK_BITS), dtype=bool)
+        for code, item in zip(self.codes, items, strict=True):
+            self.marks[self._slot(item, code)] = True
+
+    @staticmethod
+    def _slot(words: np.ndarray, code: np.ndarray) -> np.ndarray:
+        return (words ^ code) >> (np.uint64(64) - _MARK_BITS)
+
+    def bound(self, hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """For each place a score in words that its alignment can't exceed.
+
+        Each passage word inside an alignment adds one if it is matched and takes
+        one away if not. So the bound is the best run of words in which those
+        that the item has count 1 and the others -1.
+        """
+        lengths = places[:, 3] - places[:, 2]
+        first = np.cumsum(lengths) - lengths
+        row = np.repeat(np.arange(len(places)), lengths)
+        at = np.arange(len(row)) + (places[:, 2] - first)[row]
+        step = np.where(self.marks[self._slot(hashes[at], self.codes[places[:, 1]][row])], 1, -1)
+        after = np.cumsum(step) - row * (2 * lengths.max() + 1)  # lower in each place than in all before it
+        return np.maximum.reduceat(after - np.minimum.accumulate(after - step), first)
+
+    def likely(self, hashes: np.ndarray, places: np.ndarray, least: float) -> np.ndarray:
+        """The places that may hold a copy."""
+        if not len(places):
+            return places
+        group = np.cumsum(places[:, 3] - places[:, 2]) // BOUND_WORDS
+        bound = np.concatenate([self.bound(hashes, part) for part in np.split(places, np.flatnonzero(np.diff(group)) + 1)])
+        return places[(bound >= LEAST_WORDS) & (bound / self.lengths[places[:, 1]] >= least)]
 
 
 def _search(seeds, least: float):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = seeds.value
-        sieve = own.sieve()
+        sieve, vocabulary = own.sieve(), _Vocabulary(own.words)
         for batch in batches:
             for texts in W.chunks(batch.column(1)):
                 words = W.split(texts, fold_case=True)
-                places = own.places(words, sieve)
+                places = vocabulary.likely(words.hashes, own.places(words, sieve, gaps=1 - least), least)
                 found: dict[tuple[int, int], tuple[float, int]] = {}
                 for k in range(0, len(places), TOGETHER):
                     part = places[k: k + TOGETHER]
@@ -92,7 +111,7 @@ def _search(seeds, least: float):
                     scores, ends = align(items, [words.hashes[a:b] for a, b in part[:, 2:]])
                     for (text, item, start, _), score, end in zip(part.tolist(), scores.tolist(), ends.tolist(), strict=True):
                         result = (score / len(own.words[item]), -(start + end - int(words.bounds[text])))
-                        if result[0] >= least and result > found.get((text, item), (0.0, 0)):
+                        if score >= LEAST_WORDS and result[0] >= least and result > found.get((text, item), (0.0, 0)):
                             found[text, item] = result
                 ids = batch.column(0).take(pa.array([texts.first_row + text for text, _ in found], pa.int64()))
                 yield pa.RecordBatch.from_arrays(
@@ -108,27 +127,15 @@ def find_copies(docs: DataFrame, items: DataFrame, least: float = LEAST_SCORE) -
     Takes ``doc_id`` and ``text`` of documents, and ``item_id`` and ``text`` of
     items. Returns ``doc_id``, ``item_id``, ``score`` (1 for a literal copy) and
     ``end_word``, the number of words up to the end of the best copy (the
-    first of equals), for each pair that scores ``least`` or more. Items of fewer than three
-    words can't be told from chance and find nothing; null texts hold nothing.
-    Repeated rows have results of their own.
+    first of equals), for each pair that scores ``least`` or more and three
+    words at least. So items of fewer than three words find nothing. Null texts
+    hold nothing. Repeated rows have results of their own.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     result = None
     for block in blocks(items, "item_id"):
         seeds = Seeds.of(block["text"], SEED_WORDS)
-        counts = (texts.select("text").mapInArrow(_count(spark.sparkContext.broadcast(seeds)), "seed long, docs long")
-                  .groupBy("seed").agg(F.sum("docs").alias("docs")).toArrow())  # a row for each seed at most
-        known = counts["seed"].to_numpy().view(np.uint64)
-        order = np.argsort(known)
-        at = np.searchsorted(known[order], seeds.hashes)
-        docs_with = np.zeros(len(seeds.hashes), dtype=np.int64)
-        hit = at < len(known)
-        hit[hit] = known[order][at[hit]] == seeds.hashes[hit]
-        docs_with[hit] = counts["docs"].to_numpy()[order][at[hit]]
-        # a seed that no document has can start nothing and doesn't count among the rare ones
-        seeds = seeds.only(hit)
-        seeds = seeds.only(_rarer_half(seeds, docs_with[hit]))
         names = spark.createDataFrame(pa.table({"item": pa.array(range(len(block)), pa.int32()), "item_id": block["id"]}))
         pairs = (texts.mapInArrow(_search(spark.sparkContext.broadcast(seeds), least),
                                   f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item int, score double, end_word long")

@@ -56,9 +56,6 @@ class Seeds:
         order = np.argsort(hashes, kind="stable")
         return cls(run, words, hashes[order], owner[order], place[order])
 
-    def only(self, keep: np.ndarray) -> Seeds:
-        return Seeds(self.run, self.words, self.hashes[keep], self.text[keep], self.place[keep])
-
     def sieve(self) -> np.ndarray:
         """Marks the leading bits that some run's hash has."""
         marks = np.zeros(1 << int(_SIEVE_BITS), dtype=bool)
@@ -74,11 +71,12 @@ class Seeds:
         hit = self.hashes[np.minimum(low, len(self.hashes) - 1)] == hashes if len(self.hashes) else np.zeros(len(hashes), bool)
         return at[hit], hashes[hit]
 
-    def places(self, words: W.Words, sieve: np.ndarray) -> np.ndarray:
+    def places(self, words: W.Words, sieve: np.ndarray, gaps: float = 0.25) -> np.ndarray:
         """Distinct (text, short text, first word, end) of the places to align, ends exclusive.
 
-        A place is two to three times as long as the short text and reaches over
-        all words that could take part if one of its runs stands where it does.
+        A place reaches over all words that could take part if one of its runs
+        stands where it does and up to ``gaps`` of the short text's length is
+        inserted. So it is twice as long as the short text and the gaps.
         """
         at, hashes = self.occurrences(words, sieve)
         low, high = np.searchsorted(self.hashes, hashes), np.searchsorted(self.hashes, hashes, side="right")
@@ -88,7 +86,7 @@ class Seeds:
         owner, item = words.texts()[at], self.text[seed]
         length = np.array([len(w) for w in self.words])[item] if len(item) else item
         start = (at - words.bounds[owner] - self.place[seed]) // np.maximum(length, 1) * length + words.bounds[owner]
-        margin = length // 4 + 1
+        margin = (length * gaps).astype(np.int64) + 1
         rows = np.stack([owner, item, np.maximum(start - margin, words.bounds[owner]),
                          np.minimum(start + 2 * length + margin, words.bounds[owner + 1])], axis=1)
         return np.unique(rows, axis=0)

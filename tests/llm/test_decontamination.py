@@ -47,6 +47,28 @@ def test_edited_copies_are_found_and_clean_texts_are_not(spark):
     assert {(r.doc_id, r.item_id) for r in found} == copies and len(found) == len(copies)
 
 
+def test_copies_edited_throughout_are_found_beside_a_literal_one(spark):
+    # the item and its edited copies are made up for this test
+    item = [f"v{i}" for i in range(40)]
+    every_fifth = [f"x{i}" if i % 5 == 4 else w for i, w in enumerate(item)]
+    longer = [w for i in range(0, 40, 2) for w in (*item[i: i + 2], f"x{i}")]
+    docs = [(1, item), (2, every_fifth), (3, item[:20]), (4, item[20:]), (5, longer), (6, item[:10])]
+    found = find_copies(spark.createDataFrame([(i, " ".join(["a", "b", *words, "c"])) for i, words in docs], "doc_id long, text string"),
+                        spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    assert {r.doc_id: r.score for r in found} == {1: 1.0, 2: 0.625, 3: 0.5, 4: 0.5, 5: 0.525}
+
+
+def test_same_copies_as_aligning_everything(spark):
+    rng = random.Random(3)
+    text = lambda n: [f"v{int(9 * rng.random() ** 2)}" for _ in range(n)]
+    items, docs = [text(rng.randint(2, 25)) for _ in range(25)], [text(rng.randint(0, 90)) for _ in range(60)]
+    expected = {(d, i): plain(item, doc) / len(item) for d, doc in enumerate(docs) for i, item in enumerate(items)
+                if plain(item, doc) >= max(3, 0.4 * len(item) - 1e-9)}
+    found = find_copies(spark.createDataFrame([(d, " ".join(doc)) for d, doc in enumerate(docs)], "doc_id long, text string"),
+                        spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): r.score for r in found} == expected and 50 < len(expected) < 1400
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a b c d", 5)], "item_id long, text string, item int")
