@@ -18,8 +18,11 @@ from freightlake.sources.tables import source_table
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a language: those that are null or have no letter."""
+    trees = language.train(docs)
+    if not trees.languages:  # no document is labelled, so languages can't be told apart
+        return docs.filter(language.has_letter(F.col("text")))
     others = [c for c in docs.columns if c != "doc_id"]
-    found = language.identify(docs, language.train(docs), carry=others).toDF("doc_id", "lang_pred", "score", "bits_per_byte", *(f"own_{c}" for c in others))
+    found = language.identify(docs, trees, carry=others).toDF("doc_id", "lang_pred", "score", "bits_per_byte", *(f"own_{c}" for c in others))
     return found.filter(F.col("lang_pred") != language.UNKNOWN).select("doc_id", *(F.col(f"own_{c}").alias(c) for c in others)).select(docs.columns)
 
 

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightlake.llm import words as W
@@ -146,6 +146,11 @@ def train(labelled: DataFrame, rows: int = TRAIN_ROWS) -> Trees:
     return Trees.build(languages, language, counts["gram"].to_numpy().astype(np.uint32), counts["n"].to_numpy())
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter of any script; a null text has none."""
+    return F.coalesce(text.cast("string").rlike("\\p{L}"), F.lit(False))
+
+
 def identify(docs: DataFrame, trees: Trees, carry: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` and ``bits_per_byte`` of each row's whole ``text``.
 
@@ -179,7 +184,7 @@ def identify(docs: DataFrame, trees: Trees, carry: Sequence[str] = ()) -> DataFr
     text = F.col("text").cast("string")
     carried = [f"carried_{i}" for i in range(len(carry))]
     types = "".join(f", {name} {docs.schema[c].dataType.simpleString()}" for c, name in zip(carry, carried, strict=True))
-    return (docs.select("doc_id", text.alias("text"), F.coalesce(text.rlike("\\p{L}"), F.lit(False)).alias("letters"),
+    return (docs.select("doc_id", text.alias("text"), has_letter(text).alias("letters"),
                         *(F.col(c).alias(name) for c, name in zip(carry, carried, strict=True)))
             .mapInArrow(rows, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double, bits_per_byte double" + types)
             .toDF("doc_id", "lang_pred", "score", "bits_per_byte", *carry))

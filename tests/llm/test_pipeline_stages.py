@@ -29,3 +29,12 @@ def test_each_stage_takes_effect(spark, tmp_path):
     texts = {r.doc_id: r.text for r in result}
     assert [texts[i] for i in range(20)] == clean
     assert texts[104].endswith(passage) and texts[105] and passage not in texts[105]
+
+
+def test_documents_without_any_language_label_are_kept(spark):
+    import corpus_pipeline
+
+    rows = [(1, "some words", None), (2, "ещё слова", None), (3, "12 34 --", None), (4, None, None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
