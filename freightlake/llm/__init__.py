@@ -1,5 +1,5 @@
 """Operators that prepare text corpora for training language models.
 
-Each module holds one operator as functions from DataFrame to DataFrame. The
-modules ending in ``_jobs`` apply operators to the tables of a folder.
+Each module holds one operator as functions from DataFrame to DataFrame. The module
+``jobs`` applies the operators to the tables of a folder.
 """

@@ -10,7 +10,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlake.llm import bpe, decontamination, language, licenses, near_dedup, quality, sharding, substring_dedup, toxicity
+from freightlake.llm import (
+    bpe,
+    decontamination,
+    divergence,
+    language,
+    licenses,
+    near_dedup,
+    packing,
+    quality,
+    resampling,
+    sharding,
+    substring_dedup,
+    toxicity,
+)
+from freightlake.llm.tables import stored
 from freightlake.sources.tables import new_run_folder, source_table
 
 SHARDS = 24
@@ -84,3 +98,21 @@ def benchmark_copies(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """The license notices in each document."""
     return licenses.find_notices(source_table(spark, folder, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by its likeness to the ``benchmark`` texts and draw a tenth of those with 20 words."""
+    drawn = resampling.resample(source_table(spark, folder, "documents"), source_table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document, or each piece of a long one, lies in sequences of 4096 tokens, with a digest of its ids."""
+    pieces = packing.token_pieces(source_table(spark, folder, "documents"))
+    pieces = stored(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "token-pieces")
+    return packing.pack(pieces)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the ten words that mark each source."""
+    return divergence.audit_sources(source_table(spark, folder, "documents"))
