@@ -35,7 +35,7 @@ REMEMBERED_WORDS, REMEMBERED_LENGTH = 400_000, 40
 _NONE = 1 << 62
 
 
-def _byte_symbols() -> dict[str, int]:
+def byte_symbols() -> dict[str, int]:
     """The printable character that stands for each byte in vocabulary files."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in printable]
@@ -61,7 +61,7 @@ class Vocabulary:
         model, kind = content["model"], content["pre_tokenizer"]
         if model["type"] != "BPE" or content["normalizer"] or kind["type"] != "ByteLevel" or kind["add_prefix_space"]:
             raise ValueError(f"{path} is not a plain byte-level BPE vocabulary")
-        ids, symbols = model["vocab"], _byte_symbols()
+        ids, symbols = model["vocab"], byte_symbols()
         special = {token["content"]: token["id"] for token in content["added_tokens"]}
         pieces = [b""] * (max([*ids.values(), *special.values()]) + 1)
         for piece, i in ids.items():

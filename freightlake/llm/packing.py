@@ -13,6 +13,7 @@ leave one sequence partly filled, so a corpus needs at most about one sequence i
 from __future__ import annotations
 
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from freightlake.llm.bpe import byte_symbols
 from freightlake.llm.tables import stored
 
 CAPACITY = 4096
@@ -32,39 +34,59 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 END_ID = 1
 #: Most sequences' worth of tokens, and most pieces, that one task packs.
 TASK_SEQUENCES, TASK_PIECES = 8192, 200_000
-#: Words whose ids a task remembers, and the longest of them in bytes.
-REMEMBERED_WORDS, REMEMBERED_LENGTH = 400_000, 40
+#: Words and parts of words whose ids a task remembers, and the greatest length of one.
+REMEMBERED, REMEMBERED_LENGTH = 400_000, 40
 #: Bytes of ids that go into one batch of rows.
 BATCH_BYTES = 1 << 23
 
+_SYMBOLS = {byte: symbol for symbol, byte in byte_symbols().items()}
+
+
+_WORDS = re.compile(r"[^ \t-\r]+")
+#: White space, printable ASCII and Latin letters that have one small letter each.
+_PLAIN = re.compile(r"[ \t-\r!-~\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\u017F]*")
+#: How the vocabulary cuts such text, once it is in small letters.
+_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00DF-\u017F]+|[0-9]|[^ \t-\ra-z0-9\u00DF-\u017F]+")
+
 
 @dataclass
 class WordTokenizer:
-    """Token ids of texts by a vocabulary that drops white space, so that words can be remembered apart."""
+    """Token ids of texts by a vocabulary that drops white space, so that words can be remembered apart.
+
+    Plain text is cut into parts here, and the ``tokenizers`` library merges each
+    new part. It also encodes each new word of all other text.
+    """
 
     definition: str
-    known: dict[bytes, bytes] = field(default_factory=dict)
-    model: Tokenizer | None = None
-
-    def _learn(self, word: bytes) -> bytes:
-        if self.model is None:
-            self.model = Tokenizer.from_str(self.definition)
-            self.model.no_truncation()
-            self.model.no_padding()
-        ids = self.model.encode(word.decode(), add_special_tokens=False).ids
-        packed = np.array(ids, dtype="<u4").tobytes()
-        if len(word) <= REMEMBERED_LENGTH:
-            if len(self.known) >= REMEMBERED_WORDS:
+    known: dict[str, bytes] = field(default_factory=dict)
+    library: Tokenizer | None = None
+
+    def _load(self) -> Tokenizer:
+        self.library = Tokenizer.from_str(self.definition)
+        self.library.no_truncation()
+        self.library.no_padding()
+        return self.library
+
+    def _learn(self, piece: str, plain: bool) -> bytes:
+        library = self.library or self._load()
+        if plain:
+            symbols = piece if piece.isascii() else "".join(map(_SYMBOLS.__getitem__, piece.encode()))
+            packed = b"".join([token.id.to_bytes(4, "little") for token in library.model.tokenize(symbols)])
+        else:
+            packed = np.array(library.encode(piece, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        if len(piece) <= REMEMBERED_LENGTH:
+            if len(self.known) >= REMEMBERED:
                 self.known.clear()
-            self.known[word] = packed
+            self.known[piece] = packed
         return packed
 
-    def pack(self, text: bytes) -> bytes:
+    def pack(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
-        words = text.split()
-        packed = list(map(self.known.get, words))
+        plain = _PLAIN.fullmatch(text) is not None and "<|" not in text  # which starts special tokens
+        pieces = _PARTS.findall(text.lower()) if plain else _WORDS.findall(text)
+        packed = list(map(self.known.get, pieces))
         if None in packed:
-            packed = [self._learn(word) if ids is None else ids for word, ids in zip(words, packed, strict=True)]
+            packed = [self._learn(piece, plain) if ids is None else ids for piece, ids in zip(pieces, packed, strict=True)]
         return b"".join(packed)
 
 
@@ -94,7 +116,7 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, end_id: int = END_ID
                      pa.array(lengths), pa.array(ids, pa.binary())], names=["doc_id", "piece", "start", "length", "ids"])
 
             for i, text in enumerate(batch.column(1)):
-                ids = tokenizer.pack(text.as_py() or b"") + end
+                ids = tokenizer.pack(text.as_py() or "") + end
                 found += [(i, piece, ids[at: at + 4 * capacity]) for piece, at in enumerate(range(0, len(ids), 4 * capacity))]
                 held += len(ids)
                 if held >= BATCH_BYTES:
@@ -103,7 +125,7 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, end_id: int = END_ID
             if found:
                 yield made()
 
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
+    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
         rows, f"doc_id {id_type}, piece int, start long, length long, ids binary")
 
 

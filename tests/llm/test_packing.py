@@ -27,7 +27,7 @@ def library():
 def odd_texts():
     rng = random.Random(12)
     parts = ["Hello", "it's", "'", "s", "1234", "é", "é", "́x", "ΑΣ", "Σ", " ", " ", "\x1c", "\x0b", "\n", " ", "  ", "\t", "\x85", "日本語", "İ",
-             "<|endoftext|>", "<|startoftext|>", "<|endof", "text|>", "🎉", "\0", "don't", "_", "한", "하", "word"]
+             "<|endoftext|>", "<|startoftext|>", "<|endof", "text|>", "🎉", "\0", "don't", "_", "Ÿ", "ſ", "ŉ", "×", "÷", "ß", "I'LL", "'REx", "<|", "²", "Ⱥ", "한", "하", "word"]
     yield from (None, "", " ", "\n\n", "x" * 30_000, "many words " * 5_000)
     for _ in range(400):
         yield "".join(rng.choice(parts) for _ in range(rng.randint(1, 12)))
