@@ -113,15 +113,29 @@ def latest_snapshot(spark: SparkSession, path: str) -> int | None:
     return versions[-1] if versions else None
 
 
-def read_table(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
-    """Read the current contents of a table.
+def table_version(spark: SparkSession, path: str, format: str = "parquet") -> int:
+    """The newest version of a snapshot table or Delta table."""
+    if format == "delta":
+        from delta.tables import DeltaTable
+
+        return int(DeltaTable.forPath(spark, path).history(1).select("version").first()[0])
+    version = latest_snapshot(spark, path) if format == "parquet" else None
+    if version is None:
+        raise ValueError(f"the table of format {format!r} at {path} has no versions")
+    return version
+
 
-    For a snapshot table this is its newest finished snapshot; for a table
-    landed by batch (``batch_id=`` folders) the batch column is dropped so
-    the schema is the table's own.
+def read_table(spark: SparkSession, path: str, format: str = "parquet", version: int | None = None) -> DataFrame:
+    """Read a table: its current contents, or those of ``version``.
+
+    For a snapshot table the current contents are its newest finished
+    snapshot; for a table landed by batch (``batch_id=`` folders) the batch
+    column is dropped so the schema is the table's own.
     """
+    if version is not None and format != "parquet":
+        return spark.read.format(format).option("versionAsOf", version).load(path)
     if format == "parquet":
-        version = latest_snapshot(spark, path)
+        version = latest_snapshot(spark, path) if version is None else version
         if version is not None:
             return spark.read.parquet(f"{path}/{SNAPSHOT_PREFIX}{version}")
         df = spark.read.parquet(path)
@@ -177,16 +191,22 @@ def write_snapshot(df: DataFrame, path: str, version: int) -> None:
 # ---------------------------------------------------------------------------
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], deleted: str | None = None) -> DataFrame:
     """Keyed upsert as a DataFrame: source rows replace matching target rows.
 
     Matched target rows are replaced entirely (NULLs included), unmatched
-    source rows are inserted and target-only rows are kept; nothing is
-    deleted. Source keys must be unique. Plans as one anti join and a union.
+    source rows are inserted and target-only rows are kept. Nothing is
+    deleted, except the keys whose boolean source column ``deleted`` is true.
+    Source keys must be unique. Plans as one anti join and a union.
     """
     keys = list(keys)
     kept = target.join(source.select(*keys), on=keys, how="left_anti").select(*target.columns)
-    return kept.unionByName(source.select(*target.columns))
+    return kept.unionByName(_live(source, deleted).select(*target.columns))
+
+
+def _live(source: DataFrame, deleted: str | None) -> DataFrame:
+    """Source rows that aren't marked as deleted, without the mark."""
+    return source if deleted is None else source.where(~F.col(deleted)).drop(deleted)
 
 
 def conditional_upsert(
@@ -229,6 +249,7 @@ def merge_table(
     format: str = "parquet",
     order: Sequence[str] | None = None,
     version: int | None = None,
+    deleted: str | None = None,
 ) -> int:
     """Upsert ``source`` into the table at ``path``, creating it when absent.
 
@@ -236,11 +257,14 @@ def merge_table(
     Returns the snapshot version written (0 for a new table). ``version``
     fixes the snapshot number, which makes a retried streaming batch
     rewrite the same snapshot instead of adding one. With ``order`` the
-    newer row by that tuple wins (see :func:`conditional_upsert`).
+    newer row by that tuple wins (see :func:`conditional_upsert`). Without
+    one, keys whose boolean source column ``deleted`` is true are removed.
     """
     keys = list(keys)
+    if order and deleted:
+        raise ValueError("a merge takes either an order or a column of deletions")
     if format == "delta":
-        return _merge_delta(spark, source, path, keys, order, version)
+        return _merge_delta(spark, source, path, keys, order, version, deleted)
     if format != "parquet":
         raise ValueError(f"tables of format {format!r} cannot be merged; use 'parquet' or 'delta'")
     current = latest_snapshot(spark, path)
@@ -252,18 +276,18 @@ def merge_table(
         new_version = 0 if version is None else int(version)
         target = _rows_outside_snapshots(spark, path)
         if target is None:
-            write_snapshot(source, path, new_version)
+            write_snapshot(_live(source, deleted), path, new_version)
             return new_version
     else:
         new_version = base_version + 1 if version is None else int(version)
         target = spark.read.parquet(f"{path}/{SNAPSHOT_PREFIX}{base_version}")
-    merged = conditional_upsert(target, source, keys, order) if order else upsert(target, source, keys)
+    merged = conditional_upsert(target, source, keys, order) if order else upsert(target, source, keys, deleted)
     write_snapshot(merged, path, new_version)
     return new_version
 
 
 def _merge_delta(spark: SparkSession, source: DataFrame, path: str, keys: list[str],
-                 order: Sequence[str] | None = None, version: int | None = None) -> int:
+                 order: Sequence[str] | None = None, version: int | None = None, deleted: str | None = None) -> int:
     """``MERGE`` into a Delta table: update all columns of matches, insert the rest.
 
     With ``order`` a match is updated only when the source row is not older.
@@ -276,7 +300,7 @@ def _merge_delta(spark: SparkSession, source: DataFrame, path: str, keys: list[s
     except ImportError as exc:
         raise RuntimeError("format 'delta' needs the delta-spark package") from exc
     if not DeltaTable.isDeltaTable(spark, path):
-        source.write.format("delta").mode("overwrite").save(path)
+        _live(source, deleted).write.format("delta").mode("overwrite").save(path)
         return 0
     on = " AND ".join(f"t.`{k}` = s.`{k}`" for k in keys)
     newer = None
@@ -290,8 +314,10 @@ def _merge_delta(spark: SparkSession, source: DataFrame, path: str, keys: list[s
         conf.set("spark.databricks.delta.write.txnVersion", str(int(version)))
     try:
         merge = DeltaTable.forPath(spark, path).alias("t").merge(source.alias("s"), on)
+        if deleted:
+            merge = merge.whenMatchedDelete(condition=f"s.`{deleted}`")
         merge = merge.whenMatchedUpdateAll(condition=newer) if newer else merge.whenMatchedUpdateAll()
-        merge.whenNotMatchedInsertAll().execute()
+        merge.whenNotMatchedInsertAll(condition=f"NOT s.`{deleted}`" if deleted else None).execute()
     finally:
         if version is not None:
             conf.unset("spark.databricks.delta.write.txnAppId")
