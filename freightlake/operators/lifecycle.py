@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from freightlake.functions import columns as C
 from freightlake.operators.quantiles import exact_quantiles
-from freightlake.operators.sequence import ordered_scan
+from freightlake.operators.sequence import dealt_anew, ordered_scan
 from freightlake.schema import CREATED, DELIVERED, STATUS_FLOW
 
 EVENT_ORDER = ["event_timestamp", "delivery_progress", "event_id"]
@@ -101,7 +101,7 @@ def elapsed_since_start(events: DataFrame) -> DataFrame:
     minutes = F.floor(
         (F.unix_micros("event_timestamp") - F.unix_micros("first_timestamp")) / F.lit(60 * 1_000_000)
     )
-    return timed.join(starts, "shipment_id").select("event_id", "shipment_id", "elapsed_minutes", minutes.cast("long").alias("minutes_since_start"))
+    return timed.join(dealt_anew(starts), "shipment_id").select("event_id", "shipment_id", "elapsed_minutes", minutes.cast("long").alias("minutes_since_start"))
 
 
 def shipment_trip_split(events: DataFrame) -> DataFrame:
@@ -234,3 +234,22 @@ def route_lead_time_percentiles(events: DataFrame) -> DataFrame:
     return per_route.join(quantiles.drop("n"), on=keys, how="inner").select(
         *keys, "shipments", "avg_minutes", "p50", "p90", "p99"
     )
+
+
+def delay_attribution(events: DataFrame) -> DataFrame:
+    """For each late delivery, the leg of the flow that took longest against what is usual.
+
+    A shipment's delivery is its DELIVERED event with most elapsed minutes. The
+    usual time of a leg is its exact median over punctual shipments. Late
+    shipments without a leg that has one are left out.
+    """
+    delivered = events.where((F.col("status") == DELIVERED) & F.col("elapsed_minutes").isNotNull())
+    last = F.min(F.struct((-F.col("elapsed_minutes").cast("long")).alias("minus"), "event_id", "is_delayed"))
+    judged = delivered.groupBy("shipment_id").agg(last.alias("_l")).select("shipment_id", F.col("_l.is_delayed").alias("late")).where(F.col("late").isNotNull())
+    leg = ["from_status", "to_status"]
+    legs = stage_durations(events).join(judged, "shipment_id")
+    usual = exact_quantiles(legs.where(~F.col("late")), leg, "minutes", [0.5], names=["usual_minutes"]).drop("n")
+    excess = F.col("minutes") - F.col("usual_minutes")
+    worst = F.min(F.struct((-excess).alias("minus"), C.delivery_progress("from_status").alias("step"), *leg, "minutes", "usual_minutes", excess.alias("excess_minutes")))
+    found = legs.where("late").join(usual, leg).groupBy("shipment_id").agg(worst.alias("w"))
+    return found.select("shipment_id", *[f"w.{c}" for c in (*leg, "minutes", "usual_minutes", "excess_minutes")])

@@ -14,6 +14,7 @@ the scans here split each key's rows into minute buckets of its timestamp:
    over as many tasks as it has busy minutes.
 
 The result equals the plain per-key window over the same total order.
+:func:`runs` builds on it to find stretches of equal values.
 """
 
 from __future__ import annotations
@@ -43,7 +44,8 @@ def ordered_scan(
 
     * ``key_first_ts``: the smallest ``ts`` of the row's key;
     * ``previous_value``: ``previous_of`` of the preceding row (NULL for the first);
-    * ``running_count``: rows at or before this one where ``count_when`` holds;
+    * ``running_count``: rows at or before this one where ``count_when`` holds, or
+      their sum if it is a whole number;
     * ``key_count``: rows of the key where ``count_when`` holds.
     """
     order = list(order)
@@ -87,3 +89,30 @@ def ordered_scan(
         )
     drop = [BUCKET, "_flag", "_rn", "_local", "_before", "_lag", "_prev_last"]
     return out.drop(*[c for c in drop if c in out.columns])
+
+
+def runs(df: DataFrame, key: str, ts: str, order: Sequence[str], value: str) -> DataFrame:
+    """Longest runs of consecutive rows of a key with the same ``value``.
+
+    ``ts`` and ``value`` must not be NULL. Returns, per ``key`` and ``run_no``
+    (from 1): ``value``, the run's first row (``order`` columns prefixed with
+    ``first_``), ``last_ts``, its number of ``rows``, and ``next_ts``, where the
+    key's next run starts (NULL for the last).
+    """
+    scanned = ordered_scan(df.select(key, *order, value), key, ts, order, previous_of=value)
+    starts = scanned.select(key, *order, value, (~F.col("previous_value").eqNullSafe(F.col(value))).alias("_starts"))
+    numbered = ordered_scan(starts, key, ts, order, count_when=F.col("_starts"))
+    found = numbered.groupBy(key, F.col("running_count").alias("run_no")).agg(
+        F.min(value).alias(value), F.min(F.struct(*order)).alias("_first"), F.max(ts).alias("last_ts"), F.count(F.lit(1)).alias("rows"))
+    after = found.select(key, (F.col("run_no") - 1).alias("run_no"), F.col(f"_first.{ts}").alias("next_ts"))
+    return found.join(after, [key, "run_no"], "left").select(
+        key, "run_no", value, *[F.col(f"_first.{c}").alias(f"first_{c}") for c in order], "last_ts", "rows", "next_ts")
+
+
+def dealt_anew(frame: DataFrame) -> DataFrame:
+    """Spread an aggregate's rows out again before a join.
+
+    Adaptive execution can split a hot key of a join only if both sides come
+    straight from a shuffle, which an aggregate by the same key doesn't.
+    """
+    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))

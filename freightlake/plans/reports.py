@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlake.operators import clean, lifecycle, marts, messages, quality, sketches, star
+from freightlake.operators import clean, fleet, lifecycle, marts, messages, quality, sketches, star
 from freightlake.sources.tables import source_table
 
 
@@ -318,3 +318,26 @@ def approx_lead_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_heavy_shipments(spark: SparkSession, folder: str) -> DataFrame:
     """Shipment ids holding at least 1 % of clean events (Misra-Gries, one pass)."""
     return sketches.approx_heavy_hitters(_silver(spark, folder), "shipment_id", support=0.01)
+
+
+# --- fleet and warehouses ------------------------------------------------------
+
+
+def driver_vehicle_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which vehicle each driver drove from when to when, to trace damage and fines to a driver."""
+    return fleet.driver_vehicle_history(_silver(spark, folder))
+
+
+def vehicle_utilisation(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours with cargo aboard and the most shipments carried at once, per vehicle."""
+    return fleet.vehicle_utilisation(_silver(spark, folder))
+
+
+def warehouse_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Undelivered shipments per origin warehouse at the end of every hour."""
+    return fleet.warehouse_backlog_hourly(_silver(spark, folder))
+
+
+def delay_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """The leg of the flow that made each late delivery late."""
+    return lifecycle.delay_attribution(_silver(spark, folder))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from freightlake.operators.messages import offset_ranges
 from freightlake.sources.tables import new_run_folder, read_table, source_table
 from freightlake.sources.topic import read_message_stream
-from freightlake.streaming import ingest, merge
+from freightlake.streaming import alerts, ingest, merge
 
 TOPIC_TABLE = "shipment_messages.parquet"
 
@@ -110,3 +110,17 @@ def stream_warehouse_kpi(spark: SparkSession, folder: str) -> DataFrame:
 def stream_vehicle_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicle activity sessions (30 minutes of silence ends one), from the topic's winning copies."""
     return _clean_stream(spark, folder, "vehicle-sessions", ["vehicle_sessions"]).view("vehicle_sessions")
+
+
+def stream_event_dedup_watermarked(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per event id, with ids remembered only while repeats can still arrive."""
+    run = new_run_folder(spark, "recent-dedup")
+    merge.start_recent_dedup(topic_stream(spark, folder), f"{run}/events", f"{run}/checkpoints/dedup").awaitTermination()
+    return read_table(spark, f"{run}/events")
+
+
+def stream_risk_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """One alert per episode of risky fuel, speed or temperature readings of a shipment."""
+    run = new_run_folder(spark, "risk-alerts")
+    alerts.start_risk_alerts(topic_stream(spark, folder), run, f"{run}/checkpoints/alerts").awaitTermination()
+    return alerts.alerts(spark, run)

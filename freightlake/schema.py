@@ -96,6 +96,7 @@ STATUS_FLOW = [
 ]
 DELIVERED = "DELIVERED"
 CREATED = "CREATED"
+PICKED_UP = "PICKED_UP"
 
 # Risk thresholds: low fuel below 15 %, high speed above 100 km/h,
 # cold below 0 degrees C, heat above 22 degrees C.
