@@ -3,8 +3,8 @@
 Decoding turns the record envelope (binary key and value plus coordinates)
 into the raw-table layout and parses the JSON payload against the fixed
 14-field schema with ``from_json``: a wrong-typed field becomes NULL while
-the others survive, and a payload that is not a JSON object leaves all 14
-fields NULL but keeps the row. Encoding is the inverse. The same code runs
+the others survive, and a payload that is not a JSON object, or has anything
+behind it, leaves all 14 fields NULL but keeps the row. Encoding is the inverse. The same code runs
 on batch and streaming DataFrames.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 
 from freightlake.schema import BRONZE_COLUMNS, ENVELOPE_COLUMNS, PAYLOAD_FIELDS, PAYLOAD_SCHEMA
 
@@ -28,10 +29,27 @@ def decode_envelope(records: DataFrame) -> DataFrame:
     )
 
 
+_END = "end of payload"
+
+
+def _whole_object(text: Column, type: DataType) -> Column:
+    """Parse text that is one JSON object and nothing else; NULL otherwise.
+
+    ``from_json`` alone passes over what follows the first value. So the text is
+    read as the first of two array elements, and the second must still be there.
+    """
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"event_id":"{_END}"}}]')), ArrayType(type), {"allowSingleQuotes": "false"})
+    return F.when((F.size(both) == 2) & (F.get(both, 1)["event_id"] == _END), F.get(both, 0))
+
+
 def parse_payload(text) -> Column:
-    """Permissive parse of a JSON payload into the 14-field event struct."""
-    col = F.col(text) if isinstance(text, str) else text
-    return F.from_json(col, PAYLOAD_SCHEMA)
+    """Parse of a JSON payload into the 14-field event struct, where a field of the wrong type is NULL."""
+    return _whole_object(F.col(text) if isinstance(text, str) else text, PAYLOAD_SCHEMA)
+
+
+def payload_texts(text) -> Column:
+    """All top-level fields of a JSON payload as a map of texts; JSON null is NULL."""
+    return _whole_object(F.col(text) if isinstance(text, str) else text, MapType(StringType(), StringType()))
 
 
 def flatten_payload(decoded: DataFrame) -> DataFrame:
@@ -86,7 +104,7 @@ def schema_drift_fields(decoded: DataFrame) -> DataFrame:
     Names compare exactly, so a mis-cased ``Status`` is reported. Each record
     counts once per name; values that are not JSON objects are ignored.
     """
-    keys = F.array_distinct(F.json_object_keys(F.col("raw_json")))
+    keys = F.array_distinct(F.map_keys(payload_texts("raw_json")))
     known = F.array(*[F.lit(f) for f in PAYLOAD_FIELDS])
     return (
         decoded.select(F.explode(F.array_except(keys, known)).alias("field_name"), "kafka_timestamp")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightlake.functions import columns as C
-from freightlake.operators.clean import distinct_records
+from freightlake.operators.clean import LATEST_COPY_ORDER, dedupe_events, distinct_records, pick_latest
 from freightlake.operators.messages import payload_tuple
 from freightlake.schema import COORDINATES, PAYLOAD_FIELDS
 
@@ -104,3 +104,22 @@ def data_quality_summary(bronze: DataFrame, late_minutes: float = LATE_MINUTES)
         (F.col("_with_id") - F.coalesce(F.col("_firsts"), F.lit(0))).alias("resent"),
         "late",
     )
+
+
+def layer_reconciliation(bronze: DataFrame, clean: DataFrame) -> DataFrame:
+    """Where each event stands between the raw and the clean table, as they are.
+
+    ``state`` compares the raw copy that would be chosen today with the clean row:
+    ``pending`` (valid, not in the clean table), ``rejected`` (invalid, not there
+    either), ``kept`` (invalid, but an earlier copy is there), ``current`` (the same
+    payload), ``outdated`` (another payload) or ``clean_only`` (no raw copy left).
+    ``landed_rows`` counts raw rows, repeated landings included.
+    """
+    landed = dedupe_events(bronze, with_copies=True, columns=PAYLOAD_FIELDS).select(
+        "event_id", F.col("copies").alias("landed_rows"), C.is_valid_event().alias("valid"), payload_tuple().alias("landed"))
+    rows = pick_latest(clean.select("event_id", *LATEST_COPY_ORDER, payload_tuple().alias("cleaned")), ["event_id"], LATEST_COPY_ORDER)
+    both = landed.join(rows.select("event_id", "cleaned"), "event_id", "full")
+    missing = F.col("cleaned").isNull()
+    state = (F.when(F.col("landed").isNull(), "clean_only").when(F.col("valid") & missing, "pending").when(missing, "rejected").when(~F.col("valid"), "kept")
+             .when(F.col("landed").eqNullSafe(F.col("cleaned")), "current").otherwise("outdated"))
+    return both.select("event_id", state.alias("state"), F.coalesce("landed_rows", F.lit(0)).alias("landed_rows"))

@@ -320,6 +320,11 @@ def approx_heavy_shipments(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_heavy_hitters(_silver(spark, folder), "shipment_id", support=0.01)
 
 
+def layer_states(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each event stands between the raw and the clean table, before the marts are trusted."""
+    return quality.layer_reconciliation(_bronze(spark, folder), _silver(spark, folder))
+
+
 # --- fleet and warehouses ------------------------------------------------------
 
 
