@@ -14,6 +14,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from freightlake.operators.lifecycle import shipment_state
+from freightlake.operators.marts import warehouse_kpi
 from freightlake.operators.messages import offset_ranges
 from freightlake.sources.tables import new_run_folder, read_table, source_table
 from freightlake.sources.topic import read_message_stream
@@ -77,39 +79,36 @@ def stream_windowed_counts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, f"{run}/windows")
 
 
-def _clean_stream(spark: SparkSession, folder: str, name: str, views: list[str],
-                  initial: DataFrame | None = None) -> merge.CleanStream:
+def _merged(spark: SparkSession, folder: str, name: str, initial: DataFrame | None = None) -> DataFrame:
+    """Clean events after the whole topic was merged in."""
     run = new_run_folder(spark, name)
-    job = merge.CleanStream(spark, run, views=views, initial=initial)
-    job.start(topic_stream(spark, folder), f"{run}/checkpoints/clean").awaitTermination()
-    return job
+    merge.start_clean_merge(topic_stream(spark, folder), f"{run}/events", f"{run}/checkpoints/events").awaitTermination()
+    return merge.merged_events(spark, f"{run}/events", initial)
 
 
 def stream_silver_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The clean table (starting from ``silver_shipments``) with the topic's winning copies merged in."""
-    job = _clean_stream(spark, folder, "silver-merge", [], initial=source_table(spark, folder, "silver_shipments"))
-    return job.clean_table().select(
+    return _merged(spark, folder, "silver-merge", source_table(spark, folder, "silver_shipments")).select(
         "event_id", "shipment_id", "status", "kafka_partition", "kafka_offset", "fuel_level_pct", "event_timestamp",
         "delivery_progress", "is_delayed", "temperature_risk", "ingestion_timestamp",
     )
 
 
 def stream_shipment_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest state per shipment, maintained from the topic's winning copies."""
-    job = _clean_stream(spark, folder, "shipment-state", ["shipment_state"])
-    return job.view("shipment_state").select(
+    """Latest state per shipment, from the topic's winning copies."""
+    return shipment_state(_merged(spark, folder, "shipment-state")).select(
         "shipment_id", "event_id", "status", "delivery_progress", "event_timestamp", "in_flight"
     )
 
 
 def stream_warehouse_kpi(spark: SparkSession, folder: str) -> DataFrame:
-    """Warehouse KPIs maintained from the topic's winning copies."""
-    return _clean_stream(spark, folder, "warehouse-kpi", ["warehouse_kpi"]).view("warehouse_kpi")
+    """Warehouse KPIs from the topic's winning copies."""
+    return warehouse_kpi(_merged(spark, folder, "warehouse-kpi"))
 
 
 def stream_vehicle_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicle activity sessions (30 minutes of silence ends one), from the topic's winning copies."""
-    return _clean_stream(spark, folder, "vehicle-sessions", ["vehicle_sessions"]).view("vehicle_sessions")
+    return merge.vehicle_sessions(_merged(spark, folder, "vehicle-sessions"))
 
 
 def stream_event_dedup_watermarked(spark: SparkSession, folder: str) -> DataFrame:

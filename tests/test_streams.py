@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from freightlake.operators.clean import derive, pick_latest, validate
 from freightlake.operators.lifecycle import shipment_state
+from freightlake.operators.marts import warehouse_kpi
 from freightlake.operators.messages import decode_messages, stamp_ingestion
-from freightlake.schema import SILVER_COLUMNS
+from freightlake.schema import ENVELOPE_SCHEMA, SILVER_COLUMNS
 from freightlake.sources.topic import read_message_stream
 from freightlake.sources.tables import read_table
 from freightlake.streaming import merge
@@ -38,36 +39,30 @@ def _batch_winners(records):
     return derive(pick_latest(validate(parsed), ["event_id"], WIN_ORDER)).select(*SILVER_COLUMNS)
 
 
-def test_clean_stream_matches_batch_and_views(spark, topic_files):
+def test_merged_events_match_batch(spark, topic_files):
     path, records = topic_files
     run = tempfile.mkdtemp(prefix="run-")
-    job = merge.CleanStream(spark, run, views=["shipment_state", "vehicle_sessions", "warehouse_kpi"])
-    job.start(_stream(spark, path), f"{run}/ck").awaitTermination()
-    cols = ["event_id", "kafka_partition", "kafka_offset", "status", "event_timestamp"]
-    expected = _batch_winners(records)
-    assert sorted(job.clean_table().select(*cols).collect()) == sorted(expected.select(*cols).collect())
-    state_cols = ["shipment_id", "event_id", "in_flight"]
-    assert sorted(job.view("shipment_state").select(*state_cols).collect()) == sorted(
-        shipment_state(expected).select(*state_cols).collect()
-    )
-    assert sorted(job.view("vehicle_sessions").collect()) == sorted(vehicle_sessions(expected).collect())
+    merge.start_clean_merge(_stream(spark, path), f"{run}/events", f"{run}/ck").awaitTermination()
+    merged, expected = merge.merged_events(spark, f"{run}/events"), _batch_winners(records)
+    # the stream stamps its own processing time, so the landing time is left out
+    rows = lambda events: sorted(map(str, events.drop("ingestion_timestamp").collect()))
+    assert rows(merged) == rows(expected)
+    for view in (shipment_state, vehicle_sessions, warehouse_kpi):
+        assert sorted(map(str, view(merged).collect())) == sorted(map(str, view(expected).collect()))
 
 
-@pytest.mark.parametrize("compact_every", [1, 16])
-def test_replayed_batch_changes_nothing(spark, topic_files, compact_every):
+def test_replayed_batch_changes_nothing(spark, topic_files):
     path, records = topic_files
     run = tempfile.mkdtemp(prefix="run-")
-    job = merge.CleanStream(spark, run, views=["warehouse_kpi"], compact_every=compact_every)
     # a replayed micro-batch carries the batch time recorded in the offset log, so stamp a fixed time
     parsed = stamp_ingestion(decode_messages(records), at=dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc))
     first, second = parsed.where("partition < 6"), parsed.where("partition >= 6")
-    job.process(first, 0)
-    job.process(second, 1)
-    before = sorted(map(str, job.clean_table().collect()))  # text form, so NaN readings compare equal
-    view = sorted(map(str, job.view("warehouse_kpi").collect()))
-    job.process(second, 1)
-    assert sorted(map(str, job.clean_table().collect())) == before
-    assert sorted(map(str, job.view("warehouse_kpi").collect())) == view
+    merge.merge_batch(first, 0, run)
+    merge.merge_batch(second, 1, run)
+    before = sorted(map(str, merge.merged_events(spark, run).collect()))  # text form, so NaN readings compare equal
+    merge.merge_batch(second, 1, run)
+    assert sorted(map(str, merge.merged_events(spark, run).collect())) == before
+    assert len(before) == _batch_winners(records).count()
 
 
 def test_event_dedup_state_survives_restart(spark, topic_files, data_dir):
@@ -148,65 +143,24 @@ def test_topic_copy_replaces_existing_row_even_if_older(spark, topic_files):
     existing = one.withColumn("kafka_timestamp", F.lit(dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)).cast("timestamp"))
     existing = existing.withColumn("status", F.lit("EXISTING"))
     run = tempfile.mkdtemp(prefix="run-")
-    job = merge.CleanStream(spark, run, initial=existing)
-    job.process(parsed, 0)
+    merge.merge_batch(parsed, 0, run)
+    merged = merge.merged_events(spark, run, initial=existing)
     event_id = one.first()["event_id"]
-    row = job.clean_table().where(F.col("event_id") == event_id).first()
-    assert row["status"] != "EXISTING"
-    assert job.clean_table().count() == winners.count()
-    assert merge.TOPIC_ORDER not in job.clean_table().columns
-
-
-def test_corrected_copy_moving_an_event_refreshes_both_keys(spark):
-    # made-up records: one event first reported for shipment A, then corrected to shipment B
-    import json
-
-    base = {"event_id": "e1", "driver_id": "D", "vehicle_id": "V", "warehouse": "W", "destination": "X",
-            "status": "IN_TRANSIT", "temperature_c": 5.0, "vehicle_speed_kmh": 50, "fuel_level_pct": 50,
-            "is_fragile": False, "estimated_delivery_minutes": 100, "elapsed_minutes": 10,
-            "event_time": "2026-02-02T10:00:00Z"}
-    first = json.dumps({**base, "shipment_id": "A"})
-    second = json.dumps({**base, "shipment_id": "B"})
-    t0 = dt.datetime(2026, 2, 2, 10, 0, tzinfo=dt.timezone.utc)
-    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
-    batch0 = spark.createDataFrame([(b"A", first.encode(), "t", 0, 1, t0)], schema)
-    batch1 = spark.createDataFrame([(b"B", second.encode(), "t", 0, 2, t0 + dt.timedelta(hours=1))], schema)
-    run = tempfile.mkdtemp(prefix="run-")
-    job = merge.CleanStream(spark, run, views=["shipment_state"])
-    job.process(stamp_ingestion(decode_messages(batch0)), 0)
-    job.process(stamp_ingestion(decode_messages(batch1)), 1)
-    assert [r["shipment_id"] for r in job.view("shipment_state").collect()] == ["B"]
+    assert merged.where(F.col("event_id") == event_id).first()["status"] != "EXISTING"
+    assert merged.count() == winners.count() and merged.columns == SILVER_COLUMNS
 
 
-def test_compaction_does_not_change_results(spark, topic_files):
-    path, records = topic_files
-    results = []
-    for every in (1, 2, 100):
-        run = tempfile.mkdtemp(prefix="run-")
-        job = merge.CleanStream(spark, run, views=["shipment_state"], compact_every=every)
-        job.start(_stream(spark, path), f"{run}/ck").awaitTermination()
-        # each run stamps its own processing time, so the landing time is left out
-        results.append((sorted(map(str, job.clean_table().drop("ingestion_timestamp").collect())),
-                        sorted(map(str, job.view("shipment_state").collect()))))
-    assert results[0] == results[1] == results[2]
-
-
-def test_replay_after_a_crash_between_compactions(spark, monkeypatch):
+def test_corrected_copy_moves_an_event(spark):
     """One event, corrected from one shipment, vehicle and warehouse to others; made up for the test."""
     def batch(offset, name):
         event = {"event_id": "e1", "shipment_id": f"ship-{name}", "vehicle_id": f"truck-{name}", "warehouse": f"house-{name}", "driver_id": "d",
                  "destination": "x", "status": "IN_TRANSIT", "vehicle_speed_kmh": 50, "fuel_level_pct": 50, "event_time": "2026-02-03T04:05:06Z"}
         row = (b"k", json.dumps(event).encode(), "t", 0, offset, dt.datetime(2026, 2, 3, 5))
-        return stamp_ingestion(decode_messages(spark.createDataFrame(
-            [row], "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")))
-
-    views = {"shipment_state": "shipment_id", "warehouse_kpi": "warehouse", "vehicle_sessions": "vehicle_id"}
-    job = merge.CleanStream(spark, tempfile.mkdtemp(prefix="run-"), views=list(views), compact_every=2)
-    job.process(batch(1, "a"), 0)
-    with monkeypatch.context() as crash:
-        crash.setattr(merge.GroupChangeTable, "compact", lambda self, version: 1 / 0)
-        with pytest.raises(ZeroDivisionError):
-            job.process(batch(2, "b"), 1)
-    job.process(batch(2, "b"), 1)
-    for view, key in views.items():
-        assert [r[key].split("-")[1] for r in job.view(view).select(key).collect()] == ["b"], view
+        return stamp_ingestion(decode_messages(spark.createDataFrame([row], ENVELOPE_SCHEMA)))
+
+    run = tempfile.mkdtemp(prefix="run-")
+    for offset, name in ((1, "a"), (2, "b"), (0, "c")):  # the last is an older copy that comes late
+        merge.merge_batch(batch(offset, name), offset, run)
+    merged = merge.merged_events(spark, run)
+    for view, key in ((shipment_state, "shipment_id"), (warehouse_kpi, "warehouse"), (vehicle_sessions, "vehicle_id")):
+        assert [r[key].split("-")[1] for r in view(merged).collect()] == ["b"], key
