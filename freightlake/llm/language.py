@@ -16,14 +16,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlake.llm import words as W
 
 #: Bytes of context. A context and the byte after it fill 32 bits.
 ORDER = 3
-#: Documents per language that the trees are learned from, on average.
+#: Different texts per language that the trees are learned from.
 TRAIN_ROWS = 1000
 UNKNOWN = "und"
 
@@ -131,14 +131,18 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train(labelled: DataFrame, rows: int = TRAIN_ROWS) -> Trees:
-    """Learn from ``text`` and ``lang``: about ``rows`` texts of each language, chosen by a hash of the text.
+    """Learn from ``text`` and ``lang``: up to ``rows`` different texts of each language, chosen by their hashes.
 
-    Rows where either is null are passed over.
+    A text counts once for its language, however often it is repeated, so every
+    language with a text is learned. Rows where either is null are passed over.
     """
     labelled = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).filter("lang is not null and text is not null")
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("rows"))
-    sample = (labelled.join(F.broadcast(sizes), "lang")  # one row for each language
-              .filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("rows") < rows * 1_000_000).select("lang", "text"))
+    hashed = labelled.withColumn("hash", F.xxhash64("text"))
+    first = Window.partitionBy("lang").orderBy("hash")
+    chosen = (hashed.select("lang", "hash").distinct().withColumn("place", F.row_number().over(first))
+              .filter(F.col("place") <= rows).drop("place"))
+    sample = (hashed.join(F.broadcast(chosen), ["lang", "hash"])  # at most `rows` for each language
+              .dropDuplicates(["lang", "hash"]).select("lang", "text"))
     counts = (sample.mapInArrow(_count, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow())
     languages = sorted(counts["lang"].unique().to_pylist())

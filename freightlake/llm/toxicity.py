@@ -107,7 +107,8 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> tuple[f
     """Fit the classifier on about ``rows`` rows of ``labels``, chosen by a hash of their ids.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); rows where either is null
-    are passed over. The chosen texts meet in one task.
+    are passed over. The chosen texts meet in one task. Without any label there is
+    nothing to tell texts apart, and each scores 0.5.
     """
     labels = labels.select("doc_id", F.col("toxic").cast("long").alias("toxic")).filter("doc_id is not null and toxic in (0, 1)")
     share = rows * 1_000_000 // max(labels.count(), 1)
