@@ -138,9 +138,10 @@ def train(labelled: DataFrame, rows: int = TRAIN_ROWS) -> Trees:
     """
     labelled = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).filter("lang is not null and text is not null")
     hashed = labelled.withColumn("hash", F.xxhash64("text"))
-    first = Window.partitionBy("lang").orderBy("hash")
-    chosen = (hashed.select("lang", "hash").distinct().withColumn("place", F.row_number().over(first))
-              .filter(F.col("place") <= rows).drop("place"))
+    chosen = hashed.select("lang", "hash").distinct()
+    for part in (F.pmod("hash", F.lit(64)), F.lit(0)):  # the first of each part, so that one task sees few of a large language
+        first = Window.partitionBy("lang", part).orderBy("hash")
+        chosen = chosen.withColumn("place", F.row_number().over(first)).filter(F.col("place") <= rows).drop("place")
     sample = (hashed.join(F.broadcast(chosen), ["lang", "hash"])  # at most `rows` for each language
               .dropDuplicates(["lang", "hash"]).select("lang", "text"))
     counts = (sample.mapInArrow(_count, "lang string, gram long, n long")

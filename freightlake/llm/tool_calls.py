@@ -1,18 +1,21 @@
 """Tool calls of conversations: linked to their results, ordered, validated and serialised.
 
-Calls and results meet in a hash join on conversation and call id. A call may
-use the result of another: an argument ``{"$result": "<call id>"}`` stands for
-it. A call can only use results that are there when it is made, so sorting by
-turn and place is a topological order, and a reference that points elsewhere
-(to a later call, itself, or nothing) is an error; each cycle has one. Arguments
-are checked against the tool's schema, and each call becomes one line of
-canonical JSON: keys sorted, no spaces, no escapes but those JSON needs.
+Calls and results are joined on conversation and call id. A call may use the result
+of another: an argument ``{"$result": "<call id>"}`` stands for it. Calls are ordered
+topologically by these references. Most point to earlier calls, so turn and place are
+an order already; only conversations with a reference to a later call are gathered,
+as ids without texts, and sorted in waves. Calls that wait for each other, or for a
+result that isn't there, are errors. Arguments are checked against the tool's schema,
+and each call becomes one line of canonical JSON: keys sorted, no spaces, no escapes
+but those JSON needs.
 """
 
 from __future__ import annotations
 
 import json
 import math
+import re
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
 import pandas as pd
@@ -25,6 +28,11 @@ _TYPES = {
 }
 
 
+def _escaped(text: str) -> str:
+    """Write half surrogates, which UTF-8 can't hold, as JSON escapes."""
+    return re.sub("[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
 def canonical(value) -> str:
     """JSON text that is equal for equal values; numbers without a fraction are written as integers."""
 
@@ -35,7 +43,7 @@ def canonical(value) -> str:
             return [plain(x) for x in v]
         return int(v) if isinstance(v, float) and v.is_integer() and abs(v) < 2**53 else v
 
-    return json.dumps(plain(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    return _escaped(json.dumps(plain(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False))
 
 
 def references(value) -> list[str]:
@@ -47,6 +55,12 @@ def references(value) -> list[str]:
     return [r for v in value for r in references(v)] if isinstance(value, list) else []
 
 
+def _is(value, kind: str) -> bool:
+    if isinstance(value, bool) and kind in ("number", "integer"):
+        return False
+    return isinstance(value, _TYPES[kind]) or (kind == "integer" and isinstance(value, float) and value.is_integer())
+
+
 def problems(value, schema: Mapping, path: str = "$") -> list[str]:
     """What keeps a value from fitting a JSON schema: type, enum, required, properties, additionalProperties, items, minimum, maximum.
 
@@ -54,10 +68,10 @@ def problems(value, schema: Mapping, path: str = "$") -> list[str]:
     """
     if isinstance(value, dict) and references(value) and value.keys() == {"$result"}:
         return []
-    kind = schema.get("type")
-    whole = isinstance(value, float) and value.is_integer() and kind == "integer"
-    if kind and not whole and (not isinstance(value, _TYPES[kind]) or (isinstance(value, bool) and kind in ("number", "integer"))):
-        return [f"{path}: not {kind}"]
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(_is(value, kind) for kind in kinds):
+        return [f"{path}: not {' or '.join(kinds)}"]
     found = [f"{path}: not allowed"] if "enum" in schema and value not in schema["enum"] else []
     if isinstance(value, (int, float)) and not isinstance(value, bool):
         if value < schema.get("minimum", -math.inf) or value > schema.get("maximum", math.inf):
@@ -75,6 +89,29 @@ def problems(value, schema: Mapping, path: str = "$") -> list[str]:
     return found
 
 
+def waves(calls: pd.DataFrame) -> pd.DataFrame:
+    """The wave of each call of a conversation; null for calls that wait for each other.
+
+    A call comes in the wave of the calls that it uses, or in the next if one of
+    them stands behind it. So wave, turn and place are a topological order.
+    """
+    at = {c.call_id: (c.turn, c.place) for c in calls.itertuples()}
+    used = {c.call_id: [u for u in c.used if u in at] for c in calls.itertuples()}
+    users, open_uses = defaultdict(list), {c: len(u) for c, u in used.items()}
+    for call, sources in used.items():
+        for source in sources:
+            users[source].append(call)
+    wave, ready = {}, [c for c, n in open_uses.items() if not n]
+    while ready:
+        call = ready.pop()
+        wave[call] = max((wave[u] + (at[u] >= at[call]) for u in used[call]), default=0)
+        for user in users[call]:
+            open_uses[user] -= 1
+            if not open_uses[user]:
+                ready.append(user)
+    return calls[["conv_id", "call_id"]].assign(wave=[wave.get(c) for c in calls.call_id]).astype({"wave": "Int64"})
+
+
 def _refuse(text: str):
     raise ValueError(f"{text} is not JSON")
 
@@ -88,9 +125,11 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mappi
     results with one id the first counts. Rows with a null ``conv_id`` or
     ``call_id`` can't be linked and are left out, as are results without a call.
 
-    Returns ``conv_id``, ``turn``, ``place`` (in this order a topological order),
-    ``call_id``, ``name``, ``has_result`` (a result in a later turn), ``errors``
-    and ``line``. ``line`` is null if the arguments aren't JSON.
+    Returns ``conv_id``, ``wave``, ``turn``, ``place`` (in this order a topological
+    order), ``call_id``, ``name``, ``has_result`` (a result in a later turn),
+    ``errors`` and ``line``. ``wave`` is 0 unless a conversation refers to later
+    calls, and null for calls that wait for each other. ``line`` is null if the
+    arguments aren't JSON.
     """
     key = ["conv_id", "call_id"]
     first = calls.dropna(subset=key).groupBy(*key).agg(F.min(F.struct("turn", "place", "name", "arguments")).alias("call")).select(*key, "call.*")
@@ -111,13 +150,19 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mappi
                     rows.append(([], ["$: not JSON"], None))
                     continue
                 errors = problems(value, schemas[name]) if name in schemas else ["unknown tool"]
-                rows.append((sorted(set(references(value))), errors, line))
+                rows.append((sorted({_escaped(r) for r in references(value)}), list(map(_escaped, errors)), line))
             yield pd.DataFrame(rows, columns=["used", "errors", "arguments"])
 
     read_calls = linked.withColumn("read", read("name", "arguments"))
-    sources = linked.filter("has_result").select("conv_id", F.col("call_id").alias("used"), F.col("answer.turn").alias("ready"))
-    broken = (read_calls.select(*key, "turn", F.explode("read.used").alias("used")).join(sources, ["conv_id", "used"], "left")
-              .filter("ready is null or ready >= turn").groupBy(*key).agg(F.sort_array(F.collect_list(F.concat(F.lit("no result yet: "), "used"))).alias("broken")))
+    sources = linked.select("conv_id", F.col("call_id").alias("used"), F.struct("turn", "place").alias("source"), F.col("has_result").alias("known"))
+    uses = (read_calls.select(*key, F.struct("turn", "place").alias("at"), F.explode("read.used").alias("used"))
+            .join(sources, ["conv_id", "used"], "left"))
+    broken = (uses.filter("known is null or not known").groupBy(*key)
+              .agg(F.sort_array(F.collect_list(F.concat(F.lit("no result: "), "used"))).alias("broken")))
+    crossed = uses.filter("source >= at").select("conv_id").distinct()
+    types = f"conv_id {calls.schema['conv_id'].dataType.simpleString()}, call_id string, wave long"
+    ordered = (read_calls.join(crossed, "conv_id", "left_semi").select(*key, "turn", "place", F.col("read.used").alias("used"))
+               .groupBy("conv_id").applyInPandas(waves, types).withColumn("sorted", F.lit(True)))
 
     @pandas_udf("string")
     def write(conv: pd.Series, ids: pd.Series, names: pd.Series, arguments: pd.Series, contents: pd.Series) -> pd.Series:
@@ -125,7 +170,9 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mappi
             None if a is None else canonical({"arguments": json.loads(a), "conversation": c, "id": i, "name": n, "result": r})
             for c, i, n, a, r in zip(conv, ids, names, arguments, contents, strict=True)], dtype=object)
 
-    return (read_calls.join(broken, key, "left")
-            .select("conv_id", "turn", "place", "call_id", "name", "has_result",
-                    F.concat("read.errors", F.coalesce("broken", F.array().cast("array<string>"))).alias("errors"),
+    waiting = F.when(F.col("sorted") & F.col("wave").isNull(), F.array(F.lit("waits for itself")))
+    none = F.array().cast("array<string>")
+    return (read_calls.join(broken, key, "left").join(ordered, key, "left")
+            .select("conv_id", F.when(F.col("sorted"), F.col("wave")).otherwise(0).alias("wave"), "turn", "place", "call_id", "name", "has_result",
+                    F.concat("read.errors", F.coalesce("broken", none), F.coalesce(waiting, none)).alias("errors"),
                     write(F.col("conv_id").cast("string"), "call_id", "name", "read.arguments", "content").alias("line")))
