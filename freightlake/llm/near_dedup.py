@@ -13,10 +13,12 @@ inverted lists. Passages that many documents share are frequent and stay out.
 
 Documents with equal sets are one class and go on as one. Those of which more
 than a quarter of the set occurs in no other candidate can't have a link and
-drop out. Each inverted list first compares its members with one of them, which
-joins a large group of copies with as many comparisons as it has members. Only
-members that are still in different groups are then compared with each other,
-by longer sketches of their union. Every link is confirmed on the full sets.
+drop out. Each inverted list first compares its members with the one that has
+the fewest shingles of its own. That is the least edited copy, or the shortest
+filling of a template, so a large group needs as many comparisons as it has
+members. Only members that are still in different groups, and whose size leaves
+room for a partner in the list, are then compared with each other, by longer
+sketches of their union. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -121,6 +123,11 @@ def _possible(a: str, b: str) -> Column:
     return shared * 100 >= (size - shared) * SIMILARITY
 
 
+def _room() -> Column:
+    """``SIMILARITY`` times the size of the largest set that can be similar enough to this one."""
+    return F.col("shared") * (100 + SIMILARITY) - F.col("size") * SIMILARITY
+
+
 def _alike(a: str, b: str) -> Column:
     """Whether two sets are likely to be similar enough by the sketch of their union."""
     in_both = F.array_intersect(f"{a}.sketch", f"{b}.sketch")
@@ -174,17 +181,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.slice("hashes", 1, LONG_SKETCH).alias("sketch")).filter(F.col("shared") * 100 >= F.col("size") * SIMILARITY), "able")
     lists = stored(lists.join(able.drop("sketch"), "doc"), "lists")
 
-    heads = lists.groupBy("value").agg(F.min(F.struct("doc", "size", "shared")).alias("head"))
-    stars = (lists.alias("own").join(resettled(heads), "value").filter((F.col("doc") > F.col("head.doc")) & _possible("own", "head"))
+    least_own = F.struct((F.col("size") - F.col("shared")).alias("own"), "doc", "size", "shared")
+    heads = lists.groupBy("value").agg(F.min(least_own).alias("head"))
+    stars = (lists.alias("own").join(resettled(heads), "value").filter((F.col("doc") != F.col("head.doc")) & _possible("own", "head"))
              .select(F.col("head.doc").alias("doc"), F.col("own.doc").alias("other")).distinct())
     stars = stored(stars.join(able.alias("a"), stars["doc"] == F.col("a.doc")).join(able.alias("b"), F.col("other") == F.col("b.doc"))
                    .filter(_alike("a", "b")).select(stars["doc"], "other"), "stars")
     roots = connected_components(_links(stars, sets))
 
     placed = lists.join(roots.withColumnRenamed("node", "doc"), "doc", "left").withColumn("root", F.coalesce("root", "doc"))
-    mixed = (placed.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min(F.struct("doc", "root")).alias("head"))
-             .filter("low < high").select("value", F.col("head.root").alias("main")))
-    placed = stored(placed.join(resettled(mixed), "value"), "mixed")
+    mixed = (placed.groupBy("value").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.min(F.struct(F.col("size") - F.col("shared"), "doc", "root")).alias("head"),
+        F.min("size").alias("smallest"), F.max(_room()).alias("widest"))
+        .filter("low < high").select("value", F.col("head.root").alias("main"), "smallest", "widest"))
+    placed = stored(placed.join(resettled(mixed), "value")
+                    .filter((_room() >= F.col("smallest") * SIMILARITY) & (F.col("widest") >= F.col("size") * SIMILARITY))
+                    .drop("smallest", "widest"), "mixed")
     values = placed.groupBy("doc").agg(F.collect_list("value").alias("values"))
     placed = placed.join(values.join(able.select("doc", "sketch"), "doc"), "doc")
     # members outside the head's group, each with all in other groups, in the first list that they share
@@ -192,7 +204,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             .filter((F.col("a.root") != F.col("b.root")) & ((F.col("b.root") == F.col("b.main")) | (F.col("a.doc") < F.col("b.doc")))
                     & _possible("a", "b") & (F.array_min(F.array_intersect("a.values", "b.values")) == F.col("a.value")) & _alike("a", "b"))
             .select(F.least("a.doc", "b.doc").alias("doc"), F.greatest("a.doc", "b.doc").alias("other")))
-    rest = stored(rest.distinct().join(stars, ["doc", "other"], "left_anti"), "rest")
+    tried = stars.select(F.least("doc", "other").alias("doc"), F.greatest("doc", "other").alias("other"))
+    rest = stored(rest.distinct().join(tried, ["doc", "other"], "left_anti"), "rest")
     roots = connected_components(_links(rest, sets).union(roots))
 
     return (members.join(roots.withColumnRenamed("node", "doc"), "doc", "left")

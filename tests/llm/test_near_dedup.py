@@ -55,6 +55,16 @@ def test_edited_copies(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(frame).collect()} == expected(rows)
 
 
+def test_fillings_of_a_template(spark):
+    # most fillings are too long to be linked with any other; the short ones are linked
+    rng = random.Random(8)
+    template = " ".join(f"t{i}" for i in range(120))
+    rows = [(i * 7 % 401, " ".join([template, *(f"own{i}n{k}" for k in range(rng.choice([2, 12, 19, 20, 21, 30, 45])))])) for i in range(150)]
+    rows += [(1000 + i, f"{text} edited") for i, text in rows[:9]]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(frame).collect()} == expected(rows)
+
+
 def test_null_ids_and_repeated_rows(spark):
     text = "the same words in this text as in the other one"
     frame = spark.createDataFrame([(None, text), (4, text), (4, text), (None, "alone here")], "doc_id long, text string")
