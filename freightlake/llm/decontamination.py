@@ -2,11 +2,12 @@
 
 Places in a document are aligned with an item word by word (Smith-Waterman). The
 score is the matches less the mismatches and gaps, as a share of the item's
-words. An alignment that is worth two words or more has two matches side by side,
-so every pair of adjacent words of an item is a seed, and the places that seeds
-point to include each copy, however it was edited. Most of them share little
-else with the item; a bound on the score, which costs far less than an
-alignment, rules these out.
+words. Seeds are the rarer pairs of adjacent words of an item. Each edit costs a
+point and parts at most one pair, so a copy that scores s words still has s - 1 of
+the item's pairs. All but the s - 2 most frequent in the corpus are therefore
+enough to point to each copy, however it was edited. Most places that seeds point
+to share little else with the item; a bound on the score, which costs far less
+than an alignment, rules these out.
 
 Words are runs of bytes outside ASCII white space, with A-Z lower-cased.
 """
@@ -96,6 +97,14 @@ class _Vocabulary:
         return places[(bound >= LEAST_WORDS) & (bound / self.lengths[places[:, 1]] >= least)]
 
 
+def _rare(seeds: Seeds, texts: DataFrame, least: float) -> Seeds:
+    """The seeds without those that each copy can spare."""
+    lengths = np.array([len(item) for item in seeds.words], dtype=np.int64)
+    score = np.ceil(least * lengths).astype(np.int64)
+    score -= (score - 1) / np.maximum(lengths, 1) >= least  # the product may be rounded up
+    return seeds.without_most_frequent(seeds.frequencies(texts), np.maximum(score, LEAST_WORDS) - SEED_WORDS)
+
+
 def _search(seeds, least: float):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = seeds.value
@@ -103,7 +112,8 @@ def _search(seeds, least: float):
         for batch in batches:
             for texts in W.chunks(batch.column(1)):
                 words = W.split(texts, fold_case=True)
-                places = vocabulary.likely(words.hashes, own.places(words, sieve, gaps=1 - least), least)
+                parts = [vocabulary.likely(words.hashes, part, least) for part in own.place_parts(words, sieve, gaps=1 - least)]
+                places = np.unique(np.concatenate([np.zeros((0, 4), np.int64), *parts]), axis=0)
                 found: dict[tuple[int, int], tuple[float, int]] = {}
                 for k in range(0, len(places), TOGETHER):
                     part = places[k: k + TOGETHER]
@@ -135,7 +145,7 @@ def find_copies(docs: DataFrame, items: DataFrame, least: float = LEAST_SCORE) -
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     result = None
     for block in blocks(items, "item_id"):
-        seeds = Seeds.of(block["text"], SEED_WORDS)
+        seeds = _rare(Seeds.of(block["text"], SEED_WORDS), texts, least)
         names = spark.createDataFrame(pa.table({"item": pa.array(range(len(block)), pa.int32()), "item_id": block["id"]}))
         pairs = (texts.mapInArrow(_search(spark.sparkContext.broadcast(seeds), least),
                                   f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item int, score double, end_word long")

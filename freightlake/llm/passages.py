@@ -19,6 +19,8 @@ from freightlake.llm import words as W
 
 #: Short texts in a block, on average.
 BLOCK_TEXTS = 20_000
+#: Pairs of a run in a text and its place in a short text that are expanded at once, about.
+PART_ROWS = 1 << 19
 
 _SIEVE_BITS = np.uint64(20)
 
@@ -71,21 +73,65 @@ class Seeds:
         hit = self.hashes[np.minimum(low, len(self.hashes) - 1)] == hashes if len(self.hashes) else np.zeros(len(hashes), bool)
         return at[hit], hashes[hit]
 
+    def frequencies(self, texts: DataFrame) -> np.ndarray:
+        """How often each run occurs in the second column of ``texts``, in the order of ``hashes``.
+
+        Each task counts into one array, so a run that is everywhere costs no more than any other.
+        """
+        nothing = np.zeros(0, np.int64)
+        distinct = Seeds(self.run, [], np.unique(self.hashes), nothing, nothing)
+        shared = texts.sparkSession.sparkContext.broadcast(distinct)
+
+        def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = shared.value
+            sieve, counts = own.sieve(), np.zeros(len(own.hashes), np.int64)
+            for batch in batches:
+                for chunk in W.chunks(batch.column(1)):
+                    _, hashes = own.occurrences(W.split(chunk, fold_case=True), sieve)
+                    np.add.at(counts, np.searchsorted(own.hashes, hashes), 1)
+            seen = np.flatnonzero(counts)
+            yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["run", "n"])
+
+        found = texts.mapInArrow(rows, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toArrow()
+        total = np.zeros(len(distinct.hashes), np.int64)
+        total[found["run"].to_numpy()] = found["n"].to_numpy()
+        return total[np.searchsorted(distinct.hashes, self.hashes)]
+
+    def without_most_frequent(self, frequencies: np.ndarray, spare: np.ndarray) -> Seeds:
+        """Leave out as many places of each short text as ``spare`` says, those of the most frequent runs first."""
+        order = np.lexsort((self.place, -frequencies, self.text))
+        text = self.text[order]
+        rank = np.arange(len(order)) - np.searchsorted(text, text)
+        kept = np.sort(order[rank >= spare[text]])
+        return Seeds(self.run, self.words, self.hashes[kept], self.text[kept], self.place[kept])
+
     def places(self, words: W.Words, sieve: np.ndarray, gaps: float = 0.25) -> np.ndarray:
+        """All of ``place_parts`` together."""
+        return np.unique(np.concatenate([np.zeros((0, 4), np.int64), *self.place_parts(words, sieve, gaps)]), axis=0)
+
+    def place_parts(self, words: W.Words, sieve: np.ndarray, gaps: float) -> Iterator[np.ndarray]:
         """Distinct (text, short text, first word, end) of the places to align, ends exclusive.
 
+        They come in parts of bounded size, however many short texts have a run.
+
         A place reaches over all words that could take part if one of its runs
         stands where it does and up to ``gaps`` of the short text's length is
         inserted. So it is twice as long as the short text and the gaps.
         """
         at, hashes = self.occurrences(words, sieve)
         low, high = np.searchsorted(self.hashes, hashes), np.searchsorted(self.hashes, hashes, side="right")
-        count = high - low
+        part = np.cumsum(high - low) // PART_ROWS
+        lengths = np.array([len(w) for w in self.words], dtype=np.int64)
+        for own in np.split(np.arange(len(at)), np.flatnonzero(np.diff(part)) + 1):
+            if len(own):
+                yield self._places(words, at[own], low[own], high[own] - low[own], lengths, gaps)
+
+    def _places(self, words: W.Words, at: np.ndarray, low: np.ndarray, count: np.ndarray, lengths: np.ndarray, gaps: float) -> np.ndarray:
         seed = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count)
         at = np.repeat(at, count)
         owner, item = words.texts()[at], self.text[seed]
-        length = np.array([len(w) for w in self.words])[item] if len(item) else item
-        start = (at - words.bounds[owner] - self.place[seed]) // np.maximum(length, 1) * length + words.bounds[owner]
+        length = lengths[item]
+        start = (at - words.bounds[owner] - self.place[seed]) // length * length + words.bounds[owner]
         margin = (length * gaps).astype(np.int64) + 1
         rows = np.stack([owner, item, np.maximum(start - margin, words.bounds[owner]),
                          np.minimum(start + 2 * length + margin, words.bounds[owner + 1])], axis=1)

@@ -5,8 +5,12 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
+from freightlake.llm import passages
+from freightlake.llm import words as W
 from freightlake.llm.decontamination import align, find_copies
+from freightlake.llm.passages import Seeds
 
 
 def plain(a, b):
@@ -21,8 +25,8 @@ def plain(a, b):
 def test_alignment_scores():
     rng = np.random.default_rng(1)
     items = [rng.integers(0, 6, rng.integers(1, 20)).astype(np.uint64) for _ in range(200)]
-    passages = [rng.integers(0, 6, rng.integers(0, 40)).astype(np.uint64) for _ in range(200)]
-    assert align(items, passages)[0].tolist() == [plain(a, b) for a, b in zip(items, passages, strict=True)]
+    texts = [rng.integers(0, 6, rng.integers(0, 40)).astype(np.uint64) for _ in range(200)]
+    assert align(items, texts)[0].tolist() == [plain(a, b) for a, b in zip(items, texts, strict=True)]
 
 
 def test_edited_copies_are_found_and_clean_texts_are_not(spark):
@@ -69,6 +73,33 @@ def test_same_copies_as_aligning_everything(spark):
     assert {(r.doc_id, r.item_id): r.score for r in found} == expected and 50 < len(expected) < 1400
 
 
+def test_frequent_pairs_are_no_seeds():
+    # the pair "of the" is in every item, and each copy has enough others
+    items = [f"a{i} of the b{i} c{i} d{i} e{i} f{i} g{i} h{i}" for i in range(50)]
+    seeds = Seeds.of(pa.chunked_array([items]), 2)
+    common = seeds.hashes == np.unique(seeds.hashes)[np.unique(seeds.hashes, return_counts=True)[1].argmax()]
+    rare = seeds.without_most_frequent(common.astype(np.int64) * 1000, np.full(50, 2))
+    assert common.sum() == 50 and not np.isin(seeds.hashes[common], rare.hashes).any()
+    assert np.bincount(rare.text).tolist() == [7] * 50
+
+
+def test_places_come_in_bounded_parts(monkeypatch):
+    monkeypatch.setattr(passages, "PART_ROWS", 1000)
+    seeds = Seeds.of(pa.chunked_array([[f"of the x{i}" for i in range(400)]]), 2)
+    words = W.split(next(W.chunks(pa.array(["of the " * 100, "of the x7"]))), fold_case=True)
+    parts = list(seeds.place_parts(words, seeds.sieve(), 0.5))
+    assert len(parts) > 10 and max(map(len, parts)) <= 1400
+    monkeypatch.undo()
+    assert (seeds.places(words, seeds.sieve(), 0.5) == np.unique(np.concatenate(parts), axis=0)).all()
+
+
+def test_frequencies_count_every_text(spark):
+    seeds = Seeds.of(pa.chunked_array([["a b c", "b c d", ""]]), 2)
+    texts = spark.createDataFrame([(1, "A b a b"), (2, "b c"), (3, None), (4, ""), (5, "a b")], "doc_id long, text string").repartition(3)
+    counts = dict(zip(zip(seeds.text.tolist(), seeds.place.tolist()), seeds.frequencies(texts).tolist()))
+    assert counts == {(0, 0): 3, (0, 1): 1, (1, 0): 1, (1, 1): 0}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a b c d", 5)], "item_id long, text string, item int")
