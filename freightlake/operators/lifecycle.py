@@ -9,7 +9,7 @@ when one shipment id carries a large share of all events.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlake.functions import columns as C
@@ -236,6 +236,39 @@ def route_lead_time_percentiles(events: DataFrame) -> DataFrame:
     )
 
 
+def route_undelivered_curve(events: DataFrame) -> DataFrame:
+    """Per route, the share of shipments still undelivered after each number of minutes (Kaplan-Meier).
+
+    A delivered shipment counts with its lead time, as in :func:`lead_times`. One
+    that was never delivered counts as undelivered up to its most elapsed minutes
+    (ties: smallest event id), on the route of that event, and says nothing about
+    later ones. So parcels in flight or lost don't make a route look faster than
+    it is. Shipments without any such minutes or with an incomplete route are left
+    out. There is one row per minute at which something was delivered.
+
+    Shipments are counted per route and minute first, so a task puts no more than
+    one row per whole minute of a route in order.
+    """
+    delivered = F.col("status").eqNullSafe(DELIVERED)
+    longest = F.when(F.col("elapsed_minutes").isNotNull(), F.struct(
+        (-F.col("elapsed_minutes").cast("long")).alias("_neg"), "event_id", F.col("elapsed_minutes").alias("minutes"), "warehouse", "destination"))
+    route = ["warehouse", "destination"]
+    seen = events.groupBy("shipment_id").agg(
+        F.bool_or(delivered).alias("done"), F.min(F.when(delivered, longest)).alias("delivery"), F.min(longest).alias("last"))
+    seen = seen.select("done", F.when(F.col("done"), F.col("delivery")).otherwise(F.col("last")).alias("_o"))
+    counts = (
+        seen.select(*[f"_o.{c}" for c in (*route, "minutes")], "done").dropna(subset=[*route, "minutes"])
+        .groupBy(*route, "minutes").agg(F.count(F.lit(1)).alias("_seen"), F.count_if("done").alias("delivered"))
+    )
+    whole, so_far = Window.partitionBy(*route), Window.partitionBy(*route).orderBy("minutes").rowsBetween(Window.unboundedPreceding, 0)
+    at_risk = F.sum("_seen").over(whole) - F.sum("_seen").over(so_far) + F.col("_seen")
+    return (
+        counts.withColumn("at_risk", at_risk).where("delivered > 0")
+        .withColumn("undelivered_share", F.product(1 - F.col("delivered") / F.col("at_risk")).over(so_far))
+        .select(*route, "minutes", "at_risk", "delivered", "undelivered_share")
+    )
+
+
 def delay_attribution(events: DataFrame) -> DataFrame:
     """For each late delivery, the leg of the flow that took longest against what is usual.
 

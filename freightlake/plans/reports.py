@@ -302,6 +302,11 @@ def lead_time_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return lifecycle.route_lead_time_percentiles(_silver(spark, folder))
 
 
+def undelivered_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Per route and minute: the share of shipments still undelivered, those in flight or lost included."""
+    return lifecycle.route_undelivered_curve(_silver(spark, folder))
+
+
 # --- approximate -------------------------------------------------------------
 
 

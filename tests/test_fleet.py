@@ -123,3 +123,31 @@ def test_delay_attribution(both):
             expected[shipment] = (STATUS_FLOW[-i], STATUS_FLOW[1 - i], legs[shipment][-i], usual[-i], excess)
     assert {r.shipment_id: tuple(r)[1:] for r in lifecycle.delay_attribution(frame).collect()} == expected
     assert expected
+
+
+def test_share_still_undelivered(spark):
+    """Each share is the product over the deliveries so far, counted shipment by shipment."""
+    rng = random.Random(4)
+    pick = lambda *values: rng.choice(values)
+    events = [(f"e{i}", f"S{rng.randint(0, 90)}", pick("IN_TRANSIT", "IN_TRANSIT", "DELIVERED", "delivered"), pick("W1", "W1", "w1", None), pick("A", "A", "B"),
+               pick(None, *range(12))) for i in range(260)]
+    observed = defaultdict(list)
+    for shipment in {e[1] for e in events}:
+        own = [e for e in events if e[1] == shipment]
+        done = any(e[2] == "DELIVERED" for e in own)
+        timed = [e for e in own if e[5] is not None and (e[2] == "DELIVERED" or not done)]
+        if timed:
+            last = min(timed, key=lambda e: (-e[5], e[0]))
+            if last[3] is not None:
+                observed[last[3], last[4]].append((last[5], done))
+    expected = {}
+    for route, seen in observed.items():
+        share = 1.0
+        for minutes in sorted({m for m, done in seen if done}):
+            at_risk, delivered = sum(m >= minutes for m, _ in seen), seen.count((minutes, True))
+            share *= 1 - delivered / at_risk
+            expected[*route, minutes] = (at_risk, delivered, pytest.approx(share))
+    frame = spark.createDataFrame(events, "event_id string, shipment_id string, status string, warehouse string, destination string, elapsed_minutes int")
+    found = lifecycle.route_undelivered_curve(frame.repartition(5))
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in found.collect()} == expected and len(expected) > 15
+    assert lifecycle.route_undelivered_curve(frame.limit(0)).collect() == []
