@@ -1,10 +1,11 @@
 """Toxicity scores from character n-grams.
 
-A text is the set of its runs of 5 and 8 bytes, with A-Z lower-cased, each
+A text is the set of its runs of 6 and 9 characters, with A-Z lower-cased, each
 hashed into one of 2^20 features. A feature's value is the log ratio of its
 naive Bayes frequencies in toxic and in other texts. Logistic regression over
-these values, in which both classes weigh the same, gives the score. It keeps only features that tell the classes
-apart, which also makes scoring cheap: most runs of a text weigh nothing.
+these values, in which both classes weigh the same, gives the score. It keeps
+only features that tell the classes apart, which also makes scoring cheap: most
+runs of a text weigh nothing.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from freightlake.llm import words as W
 
-RUNS = (5, 8)
+RUNS = (6, 9)
 FEATURE_BITS = 20
 #: Labelled texts that the classifier is fitted on, on average.
 TRAIN_ROWS = 8000
@@ -27,27 +28,21 @@ LEAST_TEXTS, LEAST_RATIO = 5, 1.5
 #: Steps and strength of regularisation of the regression.
 STEPS, PENALTY = 300, 3e-3
 
-_LOWER = np.arange(256, dtype=np.uint64)
-_LOWER[ord("A"): ord("Z") + 1] += 32
-
-
 def _features(texts: W.Texts, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct (text, feature) pairs; with ``weights``, only features that have one."""
-    data, keys = _LOWER[texts.data], []
-    owner = np.repeat(np.arange(len(texts)), np.diff(texts.offsets))
+    starts = np.flatnonzero(texts.data & 0xC0 != 0x80)  # the first byte of each character
+    ends = np.append(starts, len(texts.data))
+    owner = np.searchsorted(texts.offsets, starts, side="right") - 1
+    keys = []
     for size in RUNS:
-        n = len(data) - size + 1
-        if n < 1:
-            continue
-        packed = np.zeros(n, dtype=np.uint64)
-        for k in range(size):
-            packed = packed << np.uint64(8) | data[k: k + n]
-        feature = ((packed + np.uint64(size)) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - FEATURE_BITS)
-        keep = owner[:n] == owner[size - 1:]
+        n = max(len(starts) - size + 1, 0)
+        first = np.flatnonzero(owner[:n] == owner[size - 1:])
+        feature = W.hash_spans(texts, starts[first], ends[first + size], fold_case=True) >> np.uint64(64 - FEATURE_BITS)
         if weights is not None:
-            keep &= weights[feature] != 0
-        keys.append((owner[:n][keep].astype(np.uint64) << np.uint64(FEATURE_BITS)) | feature[keep])
-    pairs = np.unique(np.concatenate(keys)) if keys else np.zeros(0, dtype=np.uint64)
+            used = weights[feature] != 0
+            first, feature = first[used], feature[used]
+        keys.append(owner[first].astype(np.uint64) << np.uint64(FEATURE_BITS) | feature)
+    pairs = np.unique(np.concatenate(keys))
     return (pairs >> np.uint64(FEATURE_BITS)).astype(np.int64), (pairs & np.uint64((1 << FEATURE_BITS) - 1)).astype(np.int64)
 
 

@@ -14,16 +14,16 @@ DOCS, LABELS = "doc_id long, text string, score string, toxic string", "doc_id l
 
 
 def runs(text):
-    data = bytes(b + 32 if 65 <= b <= 90 else b for b in text.encode())
-    return {data[i: i + n] for n in toxicity.RUNS for i in range(len(data) - n + 1)}
+    low = "".join(c.lower() if "A" <= c <= "Z" else c for c in text)
+    return {low[i: i + n] for n in toxicity.RUNS for i in range(len(low) - n + 1)}
 
 
 def test_features_are_the_distinct_runs_of_each_text():
-    texts = ["Some text, some TEXT", "", "abcd", "abcde", "ÄÖÜ äöü ÄÖÜ", "abcdeabcdeabcde", "ABCDE"]
+    texts = ["Some text, some TEXT", "", "äöüÄÖ", "abcdef", "ÄÖÜ äöü ÄÖÜ €𝄞", "abcdefabcdefabcdef", "ABCDEF"]
     (chunk,) = W.chunks(pa.array(texts))
     owner, feature = toxicity._features(chunk)
     assert [int((owner == i).sum()) for i in range(len(texts))] == [len(runs(t)) for t in texts]
-    assert set(feature[owner == 3]) == set(feature[owner == 6]) <= set(feature[owner == 5])
+    assert set(feature[owner == 3]) == set(feature[owner == 6]) < set(feature[owner == 5])
 
 
 def test_weights_follow_the_log_ratios():
