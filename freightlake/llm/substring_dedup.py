@@ -8,9 +8,10 @@ The search doubles the length of its candidates. Half-length windows are looked
 up first, and only around those that repeat are windows of twice that length
 looked up. At the half length it is enough to look up one anchor per full
 window, the half-length window with the smallest hash in it: equal full windows
-have equal anchors. That is about one row for every six words. Each batch of
-texts settles the repeats among its own documents, so a passage reaches a
-shuffle at most once per batch, however many documents share it.
+have equal anchors. That is about one row for every six words. Each task settles
+the repeats among its own documents, a million rows at a time. So a passage that
+many documents share reaches the shuffle about once per task, as the key of an
+aggregation would, and no task has to take in a row for each of them.
 
 Rows with a null or empty text have no words. ``doc_id`` identifies a document:
 rows that repeat an id must repeat its text, and are not held against each
@@ -31,6 +32,9 @@ from freightlake.llm import words as W
 #: Window of the usual rule: passages of 20 words.
 WINDOW_WORDS = 20
 
+#: Windows of one task whose repeats are settled together.
+SETTLED_ROWS = 1 << 20
+
 _POSITION_BITS = np.uint64(24)
 
 
@@ -66,14 +70,27 @@ def _ids(column: pa.Array) -> np.ndarray:
     return column.cast(pa.int64()).fill_null(np.iinfo(np.int64).min).to_numpy(zero_copy_only=False)
 
 
+def _gathered(parts: Iterator[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Join consecutive parts until they have ``SETTLED_ROWS`` rows."""
+    held, rows = [], 0
+    for part in parts:
+        held.append(part)
+        rows += len(part[0])
+        if rows >= SETTLED_ROWS:
+            yield tuple(np.concatenate(columns) for columns in zip(*held, strict=True))
+            held, rows = [], 0
+    if held:
+        yield tuple(np.concatenate(columns) for columns in zip(*held, strict=True))
+
+
 def _half_windows(window: int):
-    """(key, id, place): the anchors of a batch; ``place`` is twice the position, plus 1 if the anchor repeats.
+    """(key, id, place): the anchors of the texts; ``place`` is twice the position, plus 1 if the anchor repeats.
 
-    Anchors that repeat within the batch are settled. One of them stands for all
-    under the common key; the rest get keys of their own, which spreads them.
+    Anchors that repeat among those gathered are settled. One of them stands for
+    all under the common key; the rest get keys of their own, which spreads them.
     """
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
             ids = _ids(batch.column(0))
             for texts in W.chunks(batch.column(1)):
@@ -81,16 +98,17 @@ def _half_windows(window: int):
                 _, anchors = _anchors(words, window)
                 anchors = anchors[np.diff(anchors, prepend=-1) != 0]
                 at, hashes = W.windows(words, window // 2)
-                hashes = hashes[np.searchsorted(at, anchors)]
                 owner = words.texts()[anchors]
-                position = anchors - words.bounds[owner]
-                owner = ids[texts.first_row + owner]
-                _, inverse, copies = np.unique(hashes, return_inverse=True, return_counts=True)
-                repeats = copies[inverse] > 1
-                apart = np.ones(len(hashes), dtype=bool)
-                apart[_by_order(hashes, owner, position)[0]] = False
-                hashes[apart] = W.mix(hashes[apart] + W.mix(owner[apart].view(np.uint64) + W.mix(position[apart].view(np.uint64))))
-                yield pa.RecordBatch.from_arrays([pa.array(W.signed(hashes)), pa.array(owner), pa.array(position * 2 + repeats)], names=["key", "id", "place"])
+                yield hashes[np.searchsorted(at, anchors)], ids[texts.first_row + owner], anchors - words.bounds[owner]
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hashes, owner, position in _gathered(found(batches)):
+            _, inverse, copies = np.unique(hashes, return_inverse=True, return_counts=True)
+            repeats = copies[inverse] > 1
+            apart = np.flatnonzero(repeats)
+            apart = np.delete(apart, _by_order(hashes[apart], owner[apart], position[apart])[0])
+            hashes[apart] = W.mix(hashes[apart] + W.mix(owner[apart].view(np.uint64) + W.mix(position[apart].view(np.uint64))))
+            yield pa.RecordBatch.from_arrays([pa.array(W.signed(hashes)), pa.array(owner), pa.array(position * 2 + repeats)], names=["key", "id", "place"])
 
     return rows
 
@@ -98,12 +116,12 @@ def _half_windows(window: int):
 def _full_windows(window: int):
     """(key, id, range): windows around repeated anchors. ``range`` has the first word in its upper 32 bits.
 
-    Windows that start earlier within the batch are settled and travel as ranges
-    under keys of their own, with the number of windows in the lower bits; the
-    others have one row each, keyed by their hash, and 0 there.
+    Windows that start earlier among those gathered are settled and travel as
+    ranges under keys of their own, with the number of windows in the lower bits;
+    the others have one row each, keyed by their hash, and 0 there.
     """
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
             batch = batch.filter(batch.column(2).is_valid())
             ids = _ids(batch.column(0))
@@ -115,20 +133,22 @@ def _full_windows(window: int):
                 full, anchors = _anchors(words, window)
                 at, hashes = W.windows(words, window)
                 chosen = alive[anchors]
-                at, hashes = at[chosen], hashes[chosen]
+                at = at[chosen]
                 owner = words.texts()[at]
-                position = at - words.bounds[owner]
-                owner = ids[texts.first_row + owner]
-                first, later = _by_order(hashes, owner, position)
-                open_rows = [hashes[first], owner[first], position[first], np.zeros(len(first), dtype=np.int64)]
-                late, late_owner = position[later], owner[later]
-                heads = np.flatnonzero((np.diff(late, prepend=-2) != 1) | (np.diff(late_owner, prepend=0) != 0))
-                tails = np.append(heads[1:], len(late))[: len(heads)] - 1
-                keys = W.mix(late_owner[heads].view(np.uint64) + W.mix(late[heads].view(np.uint64)))
-                settled = [keys, late_owner[heads], late[heads], late[tails] + 1 - late[heads]]
-                key, owner, start, length = (np.concatenate(pair) for pair in zip(open_rows, settled, strict=True))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(W.signed(key)), pa.array(owner), pa.array(start << 32 | length)], names=["key", "id", "range"])
+                yield hashes[chosen], ids[texts.first_row + owner], at - words.bounds[owner]
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hashes, owner, position in _gathered(found(batches)):
+            first, later = _by_order(hashes, owner, position)
+            open_rows = [hashes[first], owner[first], position[first], np.zeros(len(first), dtype=np.int64)]
+            late, late_owner = position[later], owner[later]
+            heads = np.flatnonzero((np.diff(late, prepend=-2) != 1) | (np.diff(late_owner, prepend=0) != 0))
+            tails = np.append(heads[1:], len(late))[: len(heads)] - 1
+            keys = W.mix(late_owner[heads].view(np.uint64) + W.mix(late[heads].view(np.uint64)))
+            settled = [keys, late_owner[heads], late[heads], late[tails] + 1 - late[heads]]
+            key, owner, start, length = (np.concatenate(pair) for pair in zip(open_rows, settled, strict=True))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(W.signed(key)), pa.array(owner), pa.array(start << 32 | length)], names=["key", "id", "range"])
 
     return rows
 

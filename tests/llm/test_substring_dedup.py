@@ -5,6 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
+
+from freightlake.llm import substring_dedup
 from freightlake.llm.substring_dedup import remove_repeats
 
 
@@ -44,6 +48,17 @@ def test_random_texts_with_shared_passages(spark):
         check(spark, rows, window)
 
 
+def test_a_shared_passage_leaves_a_task_once():
+    """However many batches of a task hold a passage, one row of each of its windows has the common key."""
+    line = " ".join(f"w{i}" for i in range(30))
+    batches = [pa.RecordBatch.from_arrays([pa.array([i, i + 50]), pa.array([line, f"own{i} {line}"])], names=["doc_id", "text"]) for i in range(50)]
+    (out,) = substring_dedup._half_windows(20)(iter(batches))
+    (alone,) = substring_dedup._half_windows(20)(iter([batches[0].slice(0, 1)]))
+    keys = out.column(0).to_numpy()
+    assert len(keys) >= 100 and len(np.unique(keys)) == len(keys)
+    assert set(alone.column(0).to_pylist()) <= set(keys.tolist())
+
+
 def test_odd_rows(spark):
     line = " ".join(f"w{i}" for i in range(25))
     rows = [(1, None), (2, ""), (3, " \n "), (4, line), (5, line), (6, "x " + line + " é y"), (7, "a " * 500), (None, line),
