@@ -14,7 +14,8 @@ from freightlake.operators.lifecycle import shipment_state
 from freightlake.operators.marts import warehouse_kpi
 from freightlake.operators.messages import decode_messages, stamp_ingestion
 from freightlake.schema import ENVELOPE_SCHEMA, SILVER_COLUMNS
-from freightlake.sources.topic import read_message_stream
+from freightlake.plans.streams import bronze_stream_ingest
+from freightlake.sources.topic import read_message_stream, read_messages
 from freightlake.sources.tables import read_table
 from freightlake.streaming import merge
 from freightlake.streaming.merge import WIN_ORDER, vehicle_sessions
@@ -65,6 +66,18 @@ def test_replayed_batch_changes_nothing(spark, topic_files):
     assert len(before) == _batch_winners(records).count()
 
 
+def test_topic_is_one_file_or_a_folder_with_any_name(spark, topic_files, data_dir):
+    _, records = topic_files
+    run = tempfile.mkdtemp(prefix="run-")
+    records.repartition(3).write.parquet(f"{run}/folder/shipment_messages.parquet")
+    expected = sorted(records.select("topic", "partition", "offset").collect())
+    for folder in (f"{run}/folder", f"{data_dir}/sf0.01"):
+        landed = bronze_stream_ingest(spark, folder).select("kafka_topic", "kafka_partition", "kafka_offset")
+        assert sorted(landed.collect()) == expected, folder
+        read = read_messages(spark, f"{folder}/shipment_messages.parquet").select("topic", "partition", "offset")
+        assert sorted(read.collect()) == expected, folder
+
+
 def test_event_dedup_state_survives_restart(spark, topic_files, data_dir):
     path, records = topic_files
     run = tempfile.mkdtemp(prefix="run-")
