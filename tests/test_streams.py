@@ -14,7 +14,7 @@ from freightlake.operators.lifecycle import shipment_state
 from freightlake.operators.marts import warehouse_kpi
 from freightlake.operators.messages import decode_messages, stamp_ingestion
 from freightlake.schema import ENVELOPE_SCHEMA, SILVER_COLUMNS
-from freightlake.plans.streams import bronze_stream_ingest
+from freightlake.plans import streams
 from freightlake.sources.topic import read_message_stream, read_messages
 from freightlake.sources.tables import read_table
 from freightlake.streaming import merge
@@ -72,12 +72,28 @@ def test_topic_is_one_file_or_a_folder_with_any_name(spark, topic_files, data_di
     records.repartition(3).write.parquet(f"{run}/folder/shipment_messages.parquet")
     expected = sorted(records.select("topic", "partition", "offset").collect())
     for folder in (f"{run}/folder", f"{data_dir}/sf0.01"):
-        landed = bronze_stream_ingest(spark, folder).select("kafka_topic", "kafka_partition", "kafka_offset")
+        landed = streams.bronze_stream_ingest(spark, folder).select("kafka_topic", "kafka_partition", "kafka_offset")
         assert sorted(landed.collect()) == expected, folder
         read = read_messages(spark, f"{folder}/shipment_messages.parquet").select("topic", "partition", "offset")
         assert sorted(read.collect()) == expected, folder
 
 
+@pytest.fixture(scope="module")
+def tables_with_topic_folder(spark, data_dir):
+    """The smallest tables, with the topic as a folder of two files under its usual name."""
+    folder = tempfile.mkdtemp(prefix="run-")
+    for name, files in (("shipment_messages", 2), ("silver_shipments", 1)):
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").repartition(files).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job", [
+    streams.bronze_stream_ingest,
+])
+def test_job_reads_a_topic_folder(spark, tables_with_topic_folder, job):
+    assert job(spark, tables_with_topic_folder).count() > 0
+
+
 def test_event_dedup_state_survives_restart(spark, topic_files, data_dir):
     path, records = topic_files
     run = tempfile.mkdtemp(prefix="run-")
