@@ -91,6 +91,7 @@ def tables_with_topic_folder(spark, data_dir):
     streams.bronze_stream_ingest,
     streams.stream_offset_ranges,
     streams.stream_event_dedup_watermarked,
+    streams.stream_event_dedup,
 ])
 def test_job_reads_a_topic_folder(spark, tables_with_topic_folder, job):
     assert job(spark, tables_with_topic_folder).count() > 0
