@@ -98,6 +98,7 @@ def tables_with_topic_folder(spark, data_dir):
     streams.stream_silver_merge,
     streams.stream_vehicle_sessions,
     streams.stream_windowed_counts,
+    streams.stream_warehouse_kpi,
 ])
 def test_job_reads_a_topic_folder(spark, tables_with_topic_folder, job):
     assert job(spark, tables_with_topic_folder).count() > 0
