@@ -100,8 +100,16 @@ def tables_with_topic_folder(spark, data_dir):
     streams.stream_windowed_counts,
     streams.stream_warehouse_kpi,
 ])
-def test_job_reads_a_topic_folder(spark, tables_with_topic_folder, job):
-    assert job(spark, tables_with_topic_folder).count() > 0
+def test_job_reads_a_topic_folder(spark, tables_with_topic_folder, data_dir, job):
+    """A topic in several files gives the rows that it gives as one file."""
+    def rows(folder):
+        result = job(spark, folder)
+        # which of an event's repeats is kept is free, and so is the landing time
+        free = [c for c in result.columns if c.startswith("kafka_") or c == "ingestion_timestamp"]
+        return sorted(map(str, result.drop(*free).collect()))
+
+    found = rows(tables_with_topic_folder)
+    assert found and found == rows(f"{data_dir}/sf0.001")
 
 
 def test_event_dedup_state_survives_restart(spark, topic_files, data_dir):
